@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lutetia.operators import compare, listing_market, listings
 from lutetia.operators.filters import ListingFilter, filter_listings
+from lutetia.sources import sinks
 from lutetia.plans.inputs import golden_of, listings_of, master_of, raw_listings_of, sales_of
 
 # The sample selection of the filtered-listings job: district 11, 30-90 m², site orpi.
@@ -103,3 +104,10 @@ def compare_by_rooms_job(spark: SparkSession, root: str) -> DataFrame:
 
 def price_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return compare.price_gaps(compare.compare_mean_by_district(listings_of(spark, root), sales_of(spark, root)))
+
+
+def sync_to_database_job(spark: SparkSession, root: str) -> DataFrame:
+    """Append the published listings to an embedded database and read the per-site count back."""
+    url = sinks.derby_url()
+    sinks.append_listings(listings_of(spark, root), url)
+    return sinks.listings_per_source(spark, url)

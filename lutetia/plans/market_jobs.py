@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lutetia.operators import market
 from lutetia.operators.filters import SalesFilter, filter_sales
-from lutetia.operators.sales import clean_sales
+from lutetia.operators.sales import SALES_COLUMNS, clean_sales
 from lutetia.plans.inputs import sales_of
+from lutetia.session import new_work_path
+from lutetia.sources import sinks
 from lutetia.sources.tables import read_table
 
 # The sample selection of the filtered-sales job: 2023-2025, districts 11 and 15,
@@ -46,3 +50,18 @@ def unit_price_histogram_job(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_sale_points_job(spark: SparkSession, root: str) -> DataFrame:
     return market.latest_sale_points(sales_of(spark, root))
+
+
+def export_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the sales export, then return the exported rows read back from the CSV."""
+    ordered = market.sales_export_frame(sales_of(spark, root))
+    path = sinks.export_csv(ordered, new_work_path(spark, "sales-export"))
+    return spark.read.schema(ordered.schema).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+
+
+def load_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    path = new_work_path(spark, "sales-table")
+    loaded_at = dt.datetime(2026, 1, 1, tzinfo=dt.UTC)
+    sinks.load_sales(sales_of(spark, root), path, loaded_at)
+    sinks.load_sales(sales_of(spark, root), path, loaded_at)
+    return spark.read.parquet(path).select("id", *SALES_COLUMNS, "loaded_at")
