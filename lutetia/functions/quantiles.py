@@ -38,25 +38,30 @@ def order_bucket(v: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    quantiles: Mapping[str, float]) -> DataFrame:
+                    quantiles: Mapping[str, float], sums: Sequence[str] = ()) -> DataFrame:
     """One row per group of ``keys`` that has a non-null ``value``.
 
-    Columns: the keys, ``n`` (non-null values) and one double column per entry of
-    ``quantiles`` (output name to fraction in [0, 1]).
+    Columns: the keys, ``n`` (non-null values), one double column per entry of
+    ``quantiles`` (output name to fraction in [0, 1]) and ``sum_<c>`` for each column
+    of ``sums`` over the same rows, so callers get counts and means from the same pass.
     """
     for q in quantiles.values():
         if not 0.0 <= q <= 1.0:
             raise ValueError(f"quantile fraction must lie in [0, 1], got {q}")
     keys = list(keys)
     group = keys or [_GLOBAL]
-    base = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
+    base = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"),
+                     *[F.col(c).cast("double").alias(f"_s_{c}") for c in sums])
     if not keys:
         base = base.withColumn(_GLOBAL, F.lit(0))
     base = base.where(F.col("_v").isNotNull() & ~F.isnan("_v")).withColumn("_b", order_bucket(F.col("_v")))
 
-    per_bucket = base.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_bc"))
+    per_bucket = base.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_bc"),
+                                                *[F.sum(f"_s_{c}").alias(f"_bs_{c}") for c in sums])
     w_all = Window.partitionBy(*group)
     w_run = w_all.orderBy("_b")
+    for c in sums:
+        per_bucket = per_bucket.withColumn(f"sum_{c}", F.sum(f"_bs_{c}").over(w_all))
     per_bucket = (per_bucket.withColumn("n", F.sum("_bc").over(w_all))
                   .withColumn("_hi", F.sum("_bc").over(w_run))
                   .withColumn("_lo", F.col("_hi") - F.col("_bc")))
@@ -70,22 +75,22 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     for _, _, r_lo, r_hi in ranks:
         for r in (r_lo, r_hi):
             holds = holds | ((r > F.col("_lo")) & (r <= F.col("_hi")))
-    targets = per_bucket.where(holds).select(*group, "_b", "n", "_lo")
+    targets = per_bucket.where(holds).select(*group, "_b", "n", "_lo", *[f"sum_{c}" for c in sums])
 
     # Rows of the target buckets only; ties share one rank range [_start + 1, _end].
-    inside = base.join(targets, group + ["_b"])
+    inside = base.select(*group, "_v", "_b").join(targets, group + ["_b"])
     w_upto = Window.partitionBy(*group, "_b").orderBy("_v").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     w_tie = Window.partitionBy(*group, "_b", "_v")
     inside = inside.withColumn("_end", F.col("_lo") + F.count(F.lit(1)).over(w_upto)).withColumn(
         "_start", F.col("_end") - F.count(F.lit(1)).over(w_tie))
 
-    aggs = [F.max("n").alias("n")]
+    aggs = [F.max("n").alias("n"), *[F.max(f"sum_{c}").alias(f"sum_{c}") for c in sums]]
     for name, _, r_lo, r_hi in ranks:
         aggs.append(F.max(F.when((r_lo > F.col("_start")) & (r_lo <= F.col("_end")), F.col("_v"))).alias(f"_{name}_lo"))
         aggs.append(F.max(F.when((r_hi > F.col("_start")) & (r_hi <= F.col("_end")), F.col("_v"))).alias(f"_{name}_hi"))
     picked = inside.groupBy(*group).agg(*aggs)
 
-    cols = [*[F.col(k) for k in keys], F.col("n")]
+    cols = [*[F.col(k) for k in keys], F.col("n"), *[F.col(f"sum_{c}") for c in sums]]
     for name, h, _, _ in ranks:
         lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
         cols.append(F.when(lo == hi, lo).otherwise(lo + (h - F.floor(h)) * (hi - lo)).alias(name))

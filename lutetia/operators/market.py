@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lutetia.functions.quantiles import exact_median
+from lutetia.functions.quantiles import exact_median, exact_quantiles
 from lutetia.operators.filters import SalesFilter, filter_sales
 from lutetia.operators.sales import SALES_COLUMNS, with_sales
 
@@ -38,14 +38,11 @@ from sales
 
 
 def _measures_by(sales: DataFrame, keys: list[str]) -> DataFrame:
-    counts = sales.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.avg("price").alias("mean_price"),
-        F.avg("surface").alias("mean_surface"),
-    )
-    medians = exact_median(sales, keys, "unit_price", "median_unit_price").drop("n")
-    joined = counts.join(medians, keys, "left")
-    return joined.select(*keys, "sales", "median_unit_price", "mean_price", "mean_surface")
+    """Count, exact median unit price and means in one pass (unit price is never null in sales)."""
+    stats = exact_quantiles(sales, keys, "unit_price", {"median_unit_price": 0.5}, sums=["price", "surface"])
+    return stats.select(*keys, F.col("n").alias("sales"), "median_unit_price",
+                        (F.col("sum_price") / F.col("n")).alias("mean_price"),
+                        (F.col("sum_surface") / F.col("n")).alias("mean_surface"))
 
 
 def sales_by_district(sales: DataFrame, flt: SalesFilter | None = None) -> DataFrame:

@@ -37,3 +37,9 @@ def test_result_ignores_partitioning(spark):
     a = sorted(exact_quantiles(df, ["g"], "v", {"m": 0.5}).collect())
     b = sorted(exact_quantiles(df.repartition(13), ["g"], "v", {"m": 0.5}).collect())
     assert a == b
+
+
+def test_sums_ride_along_with_the_quantiles(spark):
+    df = spark.createDataFrame([(1, 2.0, 10.0), (1, 4.0, 30.0), (2, 1.0, 5.0)], "g int, v double, w double")
+    out = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"m": 0.5}, sums=["w"]).collect()}
+    assert out[1]["sum_w"] == 40.0 and out[1]["m"] == 3.0 and out[2]["sum_w"] == 5.0
