@@ -11,7 +11,7 @@ from lutetia.session import new_work_path
 from lutetia.sources.tables import read_table
 
 UTC = dt.UTC
-# Reference instants of the retention jobs.
+# Instants used by the scheduled retention jobs.
 PURGE_NOW = dt.datetime(2026, 1, 1, tzinfo=UTC)
 PREVIEW_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=UTC)
 
