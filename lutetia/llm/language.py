@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,19 @@ MEMO_WORDS = 400_000
 BATCH_WORDS = 1_000_000
 
 
+@lru_cache(maxsize=1 << 18)
+def _bucket(name: str) -> int:
+    return zlib.crc32(name.encode()) % BUCKETS
+
+
 def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
-    """Hashed prefixes, suffixes and letter n-grams of a word, and the language whose lexicon has it."""
+    """Hashed affixes and letter n-grams of a word, and the language whose lexicon has it.
+
+    The word is closed by ``^`` and ``$``, so n-grams at its ends are its short affixes.
+    """
     w = f"^{word[:40]}$"
-    names = {f"p{w[:n]}" for n in (2, 3, 4)} | {f"s{w[-n:]}" for n in (2, 3, 4)}
-    names |= {w[i:i + n] for n in (1, 2, 3) for i in range(len(w) - n + 1)}
-    found = [zlib.crc32(n.encode()) % BUCKETS for n in sorted(names)]
+    names = {w[i:i + 2] for i in range(len(w) - 1)} | {w[i:i + 3] for i in range(len(w) - 2)} | {w[:5], w[-5:]}
+    found = sorted(map(_bucket, names))
     return found + ([BUCKETS + lexicon[word]] if word in lexicon else [])
 
 

@@ -10,6 +10,8 @@ import numpy as np
 # A single space before a visible character always starts a new unit of the
 # byte-level split, so the parts of a text can be encoded one by one.
 WORD_BREAK = re.compile(r" (?=\S)")
+# Marks after a word are units of their own.
+MARKED = re.compile(r"([^\W_]+)([^\w\s]+)")
 MEMO_WORDS = 400_000
 MEMO_LETTERS = 48
 
@@ -30,23 +32,37 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.array([end_id], "<u4").tobytes()
         self.memo: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _words(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words that follow a space; marks at their ends are encoded apart."""
+        memo, marks = self.memo, self.marks
+        marked = {word: found.groups() for word in words if (found := MARKED.fullmatch(word))}
+        stems = list({marked[word][0] if word in marked else word for word in words} - memo.keys())
+        fresh = dict(zip(stems, self._ids([" " + stem for stem in stems])))
+        ends = list({end for _, end in marked.values()} - marks.keys())
+        if len(marks) > MEMO_WORDS:
+            marks.clear()
+            ends = list({end for _, end in marked.values()})
+        marks.update(zip(ends, self._ids(ends)))
+        for word, (stem, end) in marked.items():
+            fresh[word] = (fresh.get(stem) or memo[stem]) + marks[end]
+        return fresh
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text counts as empty."""
         parts = [WORD_BREAK.split(text or "") for text in texts]
         starts = self._ids([p[0] for p in parts])
         memo = self.memo
-        new = list({word for p in parts for word in p[1:] if word not in memo})
-        fresh = dict(zip(new, self._ids([" " + word for word in new])))
+        fresh = self._words({word for p in parts for word in p[1:]} - memo.keys())
         if len(memo) < MEMO_WORDS:
             memo.update((word, ids) for word, ids in fresh.items() if len(word) <= MEMO_LETTERS)
-        fresh_or_known = {**fresh}.get
-        known = memo.get
-        return [start + b"".join([known(word) or fresh_or_known(word) for word in p[1:]]) + self.end
+        known, new = memo.get, fresh.get
+        return [start + b"".join([known(word) or new(word) for word in p[1:]]) + self.end
                 for start, p in zip(starts, parts)]
 
 
