@@ -158,41 +158,35 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 
-def cell_sizes(radius_m: float, max_abs_lat: float) -> tuple[float, float]:
-    """Cell height and width in degrees, each at least one radius at ``max_abs_lat``."""
-    if max_abs_lat >= 85.0:
-        raise ValueError("the grid join does not cover polar latitudes")
-    dlat = radius_m / METRES_PER_DEGREE
-    dlon = radius_m / (METRES_PER_DEGREE * math.cos(math.radians(max_abs_lat)))
-    return dlat * 1.0001, dlon * 1.0001
-
-
-def radius_join(addresses: DataFrame, places: DataFrame, radius_m: float = 500.0,
-                max_abs_lat: float | None = None) -> DataFrame:
-    """Every (address, place) pair within ``radius_m``, distance rounded to whole metres."""
-    if max_abs_lat is None:
-        bound = addresses.select(F.abs("lat").alias("a")).unionByName(places.select(F.abs("lat").alias("a"))) \
-            .agg(F.max("a")).first()[0]
-        max_abs_lat = float(bound) if bound is not None else 0.0
-    dlat, dlon = cell_sizes(radius_m, max_abs_lat)
-
-    def cell(c: str, d: float) -> Column:
-        return F.floor(F.col(c) / F.lit(d)).cast("long")
-
-    a = addresses.select("lookup_id", F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon")).where(
-        F.col("a_lat").isNotNull() & F.col("a_lon").isNotNull()).select(
-        "*", cell("a_lat", dlat).alias("cy"), cell("a_lon", dlon).alias("cx"))
-    offsets = F.array(*[F.struct(F.lit(i).alias("dy"), F.lit(j).alias("dx")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    p = places.select("place_id", "category", "subtype", "name", F.col("lat").alias("p_lat"),
-                      F.col("lon").alias("p_lon")).select(
-        "*", F.inline(offsets)).select(
-        "place_id", "category", "subtype", "name", "p_lat", "p_lon",
-        (cell("p_lat", dlat) + F.col("dy")).alias("cy"), (cell("p_lon", dlon) + F.col("dx")).alias("cx"))
-    pairs = a.join(p, ["cy", "cx"])
+def radius_join(addresses: DataFrame, places: DataFrame, radius_m: float = 500.0) -> DataFrame:
+    """Every (address, place) pair within ``radius_m``, distance rounded to whole metres.
+
+    The globe is cut into bands one radius high, and each band into cells at least one radius
+    wide at its far edge, so a stray point near a pole changes no other cell. A place is copied
+    to the three cells around it in its own band and in the bands next to it. Pairs across the
+    date line are not joined.
+    """
+    height = 1.0001 * radius_m / METRES_PER_DEGREE
+
+    def band(lat: str) -> Column:
+        return F.floor(F.col(lat) / height).cast("long")
+
+    def cell(lon: str, cy: Column) -> Column:
+        edge = F.least((F.abs(cy) + 2) * height, F.lit(90.0))
+        narrow = F.greatest(F.cos(F.radians(edge)), F.lit(height / 360))
+        return F.floor(F.col(lon) * narrow / height).cast("long")
+
+    a = addresses.where("lat is not null and lon is not null").select(
+        "lookup_id", F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon")).withColumn("cy", band("a_lat"))
+    a = a.withColumn("cx", cell("a_lon", F.col("cy")))
+    around = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    p = places.select("place_id", "category", "subtype", "name", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
+    p = p.select("*", F.explode(around).alias("dy")).withColumn("cy", band("p_lat") + F.col("dy"))
+    p = p.select("*", F.explode(around).alias("dx")).withColumn("cx", cell("p_lon", F.col("cy")) + F.col("dx"))
     dist = haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("p_lat"), F.col("p_lon"))
-    return pairs.select("lookup_id", "place_id", "category", "subtype", "name", dist.alias("_d")).where(
-        F.col("_d") <= radius_m).select("lookup_id", "place_id", "category", "subtype", "name",
-                                         F.round("_d").cast("long").alias("distance_m"))
+    return (a.join(p, ["cy", "cx"]).select("lookup_id", "place_id", "category", "subtype", "name", dist.alias("_d"))
+            .where(F.col("_d") <= radius_m)
+            .select("lookup_id", "place_id", "category", "subtype", "name", F.round("_d").cast("long").alias("distance_m")))
 
 
 CATEGORIES = [("transports", "transport"), ("shops", "shop"), ("education", "education"), ("health", "health")]

@@ -50,8 +50,13 @@ def district_name(district: Column) -> Column:
 
 
 def retail_density(chosen: DataFrame) -> DataFrame:
-    """Family totals and densities per 10,000 inhabitants (1 place; null for no population)."""
-    records = chosen.distinct()
+    """Family totals and densities per 10,000 inhabitants (1 place; null for no population).
+
+    Records of one district that differ are merged: each count is the largest one known.
+    """
+    counts = ["population_2010", *LARGE_STORES, *FOOD_SHOPS, *SPECIALIST_SHOPS]
+    records = chosen.groupBy("departement_commune").agg(
+        F.max("libelle_de_commune").alias("libelle_de_commune"), *[F.max(c).alias(c) for c in counts])
     district = (F.col("departement_commune") - 75100).cast("int")
     base = records.select(
         district.alias("district"),
@@ -69,36 +74,30 @@ def retail_density(chosen: DataFrame) -> DataFrame:
                        density("large"), density("food"), density("specialist"), density("total"))
 
 
+def _ranked(df: DataFrame, value: str) -> tuple[Column, Column]:
+    """Mean ascending rank of a value among all rows (null as 0), and its score from 4 to 10."""
+    v = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
+    ties = F.count(F.lit(1)).over(Window.partitionBy(v))
+    rows = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
+    rank = F.rank().over(Window.orderBy(v)) + (ties - 1) / 2.0
+    score = F.when(rows == 1, F.lit(10.0)).otherwise(F.round(4.0 + 6.0 * (rank - 1) / (rows - 1), 1))
+    return rank, score
+
+
 def rank_scores(df: DataFrame, value: str = "food_density", key: str = "district") -> DataFrame:
     """Scores 4-10 from the mean ascending rank of ``value`` (null as 0); a single row scores 10."""
-    v = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
-    base = df.select(F.col(key), v.alias("value"))
-    w_all = Window.partitionBy(F.lit(1))
-    ranked = base.withColumn("_rank", F.rank().over(Window.orderBy("value")).cast("double")) \
-        .withColumn("_ties", F.count(F.lit(1)).over(Window.partitionBy("value"))) \
-        .withColumn("_n", F.count(F.lit(1)).over(w_all))
-    avg_rank = F.col("_rank") + (F.col("_ties") - 1) / 2.0
-    score = F.when(F.col("_n") == 1, F.lit(10.0)).otherwise(
-        F.round(F.lit(4.0) + F.lit(6.0) * (avg_rank - 1) / (F.col("_n") - 1), 1))
-    return ranked.select(key, "value", avg_rank.alias("avg_rank"), score.alias("score"))
+    rank, score = _ranked(df, value)
+    return df.select(key, F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("value"),
+                     rank.alias("avg_rank"), score.alias("score"))
 
 
 def district_scores(density: DataFrame, district: int | None = None) -> DataFrame:
     """Weighted district score from the food, specialist and large-store scores, rounded half-up exactly."""
-    parts = {
-        "food_score": rank_scores(density, "food_density"),
-        "specialist_score": rank_scores(density, "specialist_density"),
-        "large_score": rank_scores(density, "large_density"),
-    }
-    out = density.select("district", "name")
-    for name, df in parts.items():
-        out = out.join(df.select("district", F.col("score").alias(name)), "district")
-    tenths = None
-    for name, weight in SCORE_WEIGHTS.items():
-        term = F.round(F.col(name) * 10).cast("long") * weight
-        tenths = term if tenths is None else tenths + term
+    parts = {name: _ranked(density, name.replace("score", "density"))[1] for name in SCORE_WEIGHTS}
+    scored = density.select("district", "name", *[part.alias(name) for name, part in parts.items()])
+    tenths = sum(F.round(F.col(name) * 10).cast("long") * weight for name, weight in SCORE_WEIGHTS.items())
     score = F.round(tenths.cast("decimal(20,0)") / F.lit(1000), 1).cast("double")
-    out = out.select("district", "name", "food_score", "specialist_score", "large_score", score.alias("score"))
+    out = scored.select("district", "name", "food_score", "specialist_score", "large_score", score.alias("score"))
     if district is not None:
         out = out.where(F.col("district") == district)
     return out.orderBy("district")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,14 +132,14 @@ LOADED_SCHEMA = {
 }
 
 
-def sales_row_id(df: DataFrame) -> F.Column:
-    """A 63-bit id derived from a sale row's content: stable across runs and partitionings."""
+def content_mark(df: DataFrame) -> Column:
+    """A 256-bit digest of a sale row's content: stable across runs and partitionings."""
     content = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in SALES_COLUMNS])
-    return F.conv(F.substring(F.sha2(content, 256), 1, 15), 16, 10).cast("long")
+    return F.sha2(content, 256)
 
 
 def type_sales(clean: DataFrame, loaded_at) -> tuple[DataFrame, DataFrame]:
-    """Split cleaned sales into rows to load (typed, with id and load time) and rejected rows.
+    """Split cleaned sales into rows to load (typed, with content digest and load time) and rejected rows.
 
     A row with any null column breaks the table's NOT NULL constraint and is rejected.
     """
@@ -150,7 +150,7 @@ def type_sales(clean: DataFrame, loaded_at) -> tuple[DataFrame, DataFrame]:
     rejected = flagged.where(~F.col("_ok")).drop("_ok")
     kept = flagged.where(F.col("_ok")).drop("_ok")
     typed = kept.select(
-        sales_row_id(kept).alias("id"),
+        content_mark(kept).alias("mark"),
         *[F.round(F.col(c), LOADED_SCHEMA[c].scale).cast(LOADED_SCHEMA[c]).alias(c) if c in LOADED_SCHEMA
           else F.col(c) for c in SALES_COLUMNS],
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"),

@@ -20,6 +20,14 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def write_versions(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, str]:
+    """Write new versions of tables in the given order, each to its own folder; returns their paths."""
+    paths = {name: new_work_path(spark, f"{name}-next") for name in tables}
+    for name, table in tables.items():
+        table.write.parquet(paths[name])
+    return paths
+
+
 def usage_overview_job(spark: SparkSession, root: str) -> DataFrame:
     return accounts.usage_overview(_t(spark, root, "app_users"), _t(spark, root, "prediction_log"),
                                    _t(spark, root, "address_log"))
@@ -58,20 +66,29 @@ def retention_preview_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_history_items_job(spark: SparkSession, root: str) -> DataFrame:
-    report, _, _ = accounts.delete_history_items(_t(spark, root, "prediction_log"), _t(spark, root, "address_log"),
-                                                 _t(spark, root, "account_requests"))
+    """Write the next version of both histories; requests that match no row are reported as not deleted."""
+    report, predictions, addresses = accounts.delete_history_items(
+        _t(spark, root, "prediction_log"), _t(spark, root, "address_log"), _t(spark, root, "account_requests"))
+    write_versions(spark, {"prediction_log": predictions, "address_log": addresses})
     return report
 
 
 def erase_accounts_job(spark: SparkSession, root: str) -> DataFrame:
-    report, _ = accounts.erase_accounts(_t(spark, root, "app_users"), _t(spark, root, "account_requests"))
+    """Write the next version of both histories, then of the accounts, without the erased users."""
+    users = _t(spark, root, "app_users")
+    report, erased = accounts.erase_accounts(users, _t(spark, root, "account_requests"))
+    users, predictions, addresses = accounts.cascade_erase(
+        users, _t(spark, root, "prediction_log"), _t(spark, root, "address_log"), erased)
+    write_versions(spark, {"prediction_log": predictions, "address_log": addresses, "app_users": users})
     return report
 
 
 def record_address_lookups_job(spark: SparkSession, root: str) -> DataFrame:
-    lookups = _t(spark, root, "address_lookups")
-    return accounts.record_address_lookups(geo.resolve_addresses(lookups), lookups, _t(spark, root, "app_users"),
-                                           _t(spark, root, "address_log"))
+    """Write the address history with the new rows appended; returns the new rows."""
+    lookups, history = _t(spark, root, "address_lookups"), _t(spark, root, "address_log")
+    rows = accounts.record_address_lookups(geo.resolve_addresses(lookups), lookups, _t(spark, root, "app_users"), history)
+    write_versions(spark, {"address_log": history.unionByName(rows.select(history.columns))})
+    return rows
 
 
 def price_bands_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,42 @@
-"""Derived inputs shared by the jobs: cleaned sales and the listing layers of a data folder."""
+"""Derived inputs shared by the jobs: cleaned sales and the listing layers of a data folder.
+
+Each layer is written once per job to the shared folder, with a report of its row
+counts, and later steps read the stored rows instead of cleaning the raw table again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from lutetia.operators.listings import build_golden, build_master, remove_listing_outliers
+from lutetia.operators import listings
 from lutetia.operators.sales import clean_sales
+from lutetia.session import new_work_path
+from lutetia.sources import files, sinks
 from lutetia.sources.tables import read_table
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that counts them as they are written."""
+    seen = Observation()
+    return rows.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
+def layer(spark: SparkSession, name: str, rows: DataFrame, year: str | None = None, **before: Observation) -> DataFrame:
+    """Write a layer and ``<layer>-report.json`` with the rows counted ``before`` and kept; returns the stored rows."""
+    path = new_work_path(spark, name)
+    rows, kept = counted(rows)
+    stored = sinks.write_layer(rows, path, year)
+    report = {step: seen.get["rows"] for step, seen in {**before, "kept": kept}.items()}
+    files.write_text(spark, f"{path}-report.json", json.dumps(report))
+    return stored
+
+
 def sales_of(spark: SparkSession, root: str) -> DataFrame:
-    return clean_sales(read_table(spark, root, "dvf_raw"))
+    """Cleaned sales, stored in folders by sale year."""
+    return layer(spark, "sales", clean_sales(read_table(spark, root, "dvf_raw")), "sale_year")
 
 
 def raw_listings_of(spark: SparkSession, root: str) -> DataFrame:
@@ -18,13 +44,17 @@ def raw_listings_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_of(spark: SparkSession, root: str) -> DataFrame:
-    return build_master(raw_listings_of(spark, root))
+    raw, read = counted(raw_listings_of(spark, root))
+    rows, in_scope = counted(listings.master_rows(raw))
+    return layer(spark, "master-listings", listings.first_copies(rows), read=read, in_scope=in_scope)
 
 
 def golden_of(spark: SparkSession, root: str) -> DataFrame:
-    return build_golden(master_of(spark, root))
+    master, read = counted(master_of(spark, root))
+    return layer(spark, "golden-listings", listings.build_golden(master), read=read)
 
 
 def listings_of(spark: SparkSession, root: str) -> DataFrame:
     """The published listings."""
-    return remove_listing_outliers(golden_of(spark, root))
+    golden, read = counted(golden_of(spark, root))
+    return layer(spark, "published-listings", listings.remove_listing_outliers(golden), read=read)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lutetia.functions.quantiles import exact_median
 from lutetia.operators import audit, listings, quality
 from lutetia.operators.ml import training_rows
-from lutetia.plans.inputs import golden_of, raw_listings_of, sales_of
+from lutetia.plans.inputs import golden_of, layer, raw_listings_of, sales_of
 from lutetia.sources import feeds
 from lutetia.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def check_training_data_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_sales_files_job(spark: SparkSession, root: str) -> DataFrame:
-    return audit.audit_sales_files(read_table(spark, root, "dvf_raw"))
+    return layer(spark, "sales-audit", audit.audit_sales_files(read_table(spark, root, "dvf_raw")))
 
 
 def check_constraints_job(spark: SparkSession, root: str) -> DataFrame:
@@ -115,5 +115,5 @@ def listing_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_listing_feeds_job(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.merge_feeds(feeds.split_feeds(raw_listings_of(spark, root)))
+    return layer(spark, "merged-listings", feeds.merge_feeds(feeds.split_feeds(raw_listings_of(spark, root))))
 

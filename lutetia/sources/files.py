@@ -30,3 +30,28 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def concatenate(spark: SparkSession, parts: str, target: str, header: str) -> None:
+    """Stream the part files of a folder into one file, in name order, after a header."""
+    fs, folder = _fs(spark, parts)
+    names = sorted(status.getPath().toString() for status in fs.listStatus(folder))
+    jvm = spark.sparkContext._jvm
+    _, path = _fs(spark, target)
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(header.encode("utf-8")))
+        for name in names:
+            if name.rsplit("/", 1)[-1].startswith("part-"):
+                part = fs.open(jvm.org.apache.hadoop.fs.Path(name))
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, out, 1 << 16, False)
+                finally:
+                    part.close()
+    finally:
+        out.close()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isFile())

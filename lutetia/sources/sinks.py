@@ -4,36 +4,59 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lutetia.operators.sales import type_sales
+from lutetia.operators.sales import SALES_COLUMNS, type_sales
 from lutetia.sources import files
 
 
 def export_csv(ordered: DataFrame, path: str) -> str:
-    """Write rows as CSV with a header, in the frame's sort order, dates as yyyy-MM-dd.
+    """Write one CSV file with a header, in the frame's sort order, dates as yyyy-MM-dd.
 
-    A global sort range-partitions the rows, so every part file is in order and the
-    part files follow each other in name order; no single task holds all rows.
+    A global sort range-partitions the rows, so the tasks write parts that follow each
+    other in name order. The file system client then streams the parts into one file.
     """
-    ordered.write.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    spark, parts = ordered.sparkSession, f"{path}.parts"
+    ordered.write.option("dateFormat", "yyyy-MM-dd").csv(parts)
+    files.concatenate(spark, parts, path, header=",".join(ordered.columns) + "\n")
     return path
 
 
-def load_sales(clean: DataFrame, table_path: str, loaded_at) -> tuple[DataFrame, DataFrame]:
-    """Append typed sales to a table partitioned by sale year; rows already loaded are skipped.
+# A sale's id is 52 bits of its content digest, then its place among sales that share them.
+ID_PLACES = 1 << 11
 
-    Ids derive from row content, so a rerun (also after a stop mid-way) finds its rows
-    already present and appends nothing twice. Returns (rows appended, rows rejected).
+
+def load_sales(clean: DataFrame, table_path: str, loaded_at) -> dict[str, int]:
+    """Append typed sales to a table partitioned by sale year; returns the counts ``loaded`` and ``rejected``.
+
+    Whether a sale is already loaded is decided by its content digest, column ``mark``, within
+    its year, so a rerun, also after a stop mid-way, appends nothing twice. Stored rows keep their ids.
     """
     spark = clean.sparkSession
     typed, rejected = type_sales(clean, loaded_at)
+    hash52 = F.conv(F.substring("mark", 1, 13), 16, 10).cast("long")
+    typed = typed.withColumn("hash52", hash52)
     if files.exists(spark, table_path):
-        present = spark.read.parquet(table_path).select("id")
-        typed = typed.join(present, "id", "left_anti")
-    typed.write.mode("append").partitionBy("sale_year").parquet(table_path)
-    return typed, rejected
+        present = spark.read.parquet(table_path)
+        typed = typed.join(present.select("sale_year", "mark"), ["sale_year", "mark"], "left_anti")
+        taken = present.groupBy(F.shiftright("id", 11).alias("hash52")).agg((F.max("id") % ID_PLACES + 1).alias("taken"))
+        typed = typed.join(taken, "hash52", "left")
+    else:
+        typed = typed.withColumn("taken", F.lit(0).cast("long"))
+    place = F.row_number().over(Window.partitionBy("hash52").orderBy("mark")) - 1 + F.coalesce("taken", F.lit(0))
+    loaded = Observation()
+    rows = typed.select((F.col("hash52") * ID_PLACES + place).alias("id"), *SALES_COLUMNS, "loaded_at", "mark")
+    (rows.observe(loaded, F.count(F.lit(1)).alias("rows"))
+     .write.mode("append").partitionBy("sale_year").parquet(table_path))
+    return {"loaded": loaded.get["rows"], "rejected": rejected.count()}
+
+
+def write_layer(table: DataFrame, path: str, year: str | None = None) -> DataFrame:
+    """Write a cleaned table, in folders by ``year`` if given, and return the stored rows."""
+    writer = table.write.partitionBy(year) if year else table.write
+    writer.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def derby_url(name: str | None = None) -> str:
