@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lutetia.session import new_work_path
@@ -18,5 +21,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def find_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from the folder where the session's own process found it."""
+    home = str(Path(__file__).resolve().parents[2])
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if home not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, home]))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A Parquet table of a data folder."""
+    find_library(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
