@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lutetia.functions.quantiles import exact_median
 from lutetia.functions.text import collapse_spaces
 
 EARTH_RADIUS_M = 6_371_000.0
@@ -158,13 +159,13 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 
-def radius_join(addresses: DataFrame, places: DataFrame, radius_m: float = 500.0) -> DataFrame:
-    """Every (address, place) pair within ``radius_m``, distance rounded to whole metres.
+def within_radius(points: DataFrame, places: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs of ``points`` (``a_lat, a_lon``) and ``places`` (``p_lat, p_lon``) at most ``radius_m`` apart.
 
-    The globe is cut into bands one radius high, and each band into cells at least one radius
-    wide at its far edge, so a stray point near a pole changes no other cell. A place is copied
-    to the three cells around it in its own band and in the bands next to it. Pairs across the
-    date line are not joined.
+    All columns stay; ``metres`` is the unrounded distance. The globe is cut into bands one
+    radius high, and each band into cells at least one radius wide at its far edge, so a stray
+    point near a pole changes no other cell. A place is copied to the three cells around it in
+    its own band and in the bands next to it. Pairs across the date line are not joined.
     """
     height = 1.0001 * radius_m / METRES_PER_DEGREE
 
@@ -176,17 +177,41 @@ def radius_join(addresses: DataFrame, places: DataFrame, radius_m: float = 500.0
         narrow = F.greatest(F.cos(F.radians(edge)), F.lit(height / 360))
         return F.floor(F.col(lon) * narrow / height).cast("long")
 
-    a = addresses.where("lat is not null and lon is not null").select(
-        "lookup_id", F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon")).withColumn("cy", band("a_lat"))
+    a = points.where("a_lat is not null and a_lon is not null").withColumn("cy", band("a_lat"))
     a = a.withColumn("cx", cell("a_lon", F.col("cy")))
     around = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    p = places.select("place_id", "category", "subtype", "name", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
-    p = p.select("*", F.explode(around).alias("dy")).withColumn("cy", band("p_lat") + F.col("dy"))
+    p = places.select("*", F.explode(around).alias("dy")).withColumn("cy", band("p_lat") + F.col("dy"))
     p = p.select("*", F.explode(around).alias("dx")).withColumn("cx", cell("p_lon", F.col("cy")) + F.col("dx"))
-    dist = haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("p_lat"), F.col("p_lon"))
-    return (a.join(p, ["cy", "cx"]).select("lookup_id", "place_id", "category", "subtype", "name", dist.alias("_d"))
-            .where(F.col("_d") <= radius_m)
-            .select("lookup_id", "place_id", "category", "subtype", "name", F.round("_d").cast("long").alias("distance_m")))
+    metres = haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("p_lat"), F.col("p_lon"))
+    return (a.join(p, ["cy", "cx"]).withColumn("metres", metres).where(F.col("metres") <= radius_m)
+            .drop("cy", "cx", "dy", "dx"))
+
+
+def radius_join(addresses: DataFrame, places: DataFrame, radius_m: float = 500.0) -> DataFrame:
+    """Every (address, place) pair within ``radius_m``, distance rounded to whole metres."""
+    near = within_radius(
+        addresses.select("lookup_id", F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon")),
+        places.select("place_id", "category", "subtype", "name", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon")),
+        radius_m)
+    return near.select("lookup_id", "place_id", "category", "subtype", "name",
+                       F.round("metres").cast("long").alias("distance_m"))
+
+
+def sales_near_addresses(resolved: DataFrame, sales: DataFrame, radius_m: float = 500.0) -> DataFrame:
+    """Per exact address: number, median unit price and latest date of the sales within ``radius_m``.
+
+    Addresses at one point share their figures, so each distinct point is joined once.
+    An address without a point or a near sale has 0 sales and nulls.
+    """
+    exact = resolved.where(F.col("status") == "exact").select(
+        "lookup_id", "district", F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"))
+    near = within_radius(exact.select("a_lat", "a_lon").distinct(), sales.where("lat is not null and lon is not null").select(
+        F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), "unit_price", "sale_date"), radius_m)
+    point = ["a_lat", "a_lon"]
+    figures = near.groupBy(*point).agg(F.count(F.lit(1)).alias("sales"), F.max("sale_date").alias("latest_sale")).join(
+        exact_median(near, point, "unit_price", "median_unit_price").drop("n"), point, "left")
+    return exact.join(figures, point, "left").select(
+        "lookup_id", "district", F.coalesce("sales", F.lit(0)).cast("long").alias("sales"), "median_unit_price", "latest_sale")
 
 
 CATEGORIES = [("transports", "transport"), ("shops", "shop"), ("education", "education"), ("health", "health")]

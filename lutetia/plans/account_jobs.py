@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lutetia.operators import accounts, geo, ml
+from lutetia.operators import account_changes, accounts, geo, ml
 from lutetia.session import new_work_path
 from lutetia.sources.tables import read_table
 
@@ -94,3 +94,10 @@ def record_address_lookups_job(spark: SparkSession, root: str) -> DataFrame:
 def price_bands_job(spark: SparkSession, root: str) -> DataFrame:
     return ml.price_bands(_t(spark, root, "prediction_log"))
 
+
+
+def apply_account_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the next version of the accounts and the outcome of each request; returns the accounts."""
+    users, outcome = account_changes.apply_account_changes(_t(spark, root, "app_users"), _t(spark, root, "account_requests"))
+    paths = write_versions(spark, {"app_users": users, "account_requests-outcome": outcome})
+    return spark.read.schema(users.schema).parquet(paths["app_users"])

@@ -70,3 +70,7 @@ def address_neighbourhood_report_job(spark: SparkSession, root: str) -> DataFram
            .join(medians, "district", "left"))
     return out.select("lookup_id", "status", "district", "transports", "shops", "education", "health",
                       "nearest_stop", "nearest_stop_m", "retail_score", "district_median_unit_price")
+
+
+def sales_near_addresses_job(spark: SparkSession, root: str) -> DataFrame:
+    return geo.sales_near_addresses(geo.resolve_addresses(lookups_of(spark, root)), sales_of(spark, root))

@@ -15,6 +15,7 @@ from lutetia.operators import listings
 from lutetia.operators.sales import clean_sales
 from lutetia.session import new_work_path
 from lutetia.sources import files, sinks
+from lutetia.sources.listing_pages import extract_cards
 from lutetia.sources.tables import read_table
 
 
@@ -43,18 +44,36 @@ def raw_listings_of(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listing_raw")
 
 
-def master_of(spark: SparkSession, root: str) -> DataFrame:
-    raw, read = counted(raw_listings_of(spark, root))
+def cards_of(spark: SparkSession, root: str) -> DataFrame:
+    """Cards of the stored result pages."""
+    pages, read = counted(read_table(spark, root, "listing_pages"))
+    return layer(spark, "listing-cards", extract_cards(pages, read_table(spark, root, "card_rules")), pages=read)
+
+
+def master(spark: SparkSession, cards: DataFrame) -> DataFrame:
+    raw, read = counted(cards)
     rows, in_scope = counted(listings.master_rows(raw))
     return layer(spark, "master-listings", listings.first_copies(rows), read=read, in_scope=in_scope)
 
 
+def golden(spark: SparkSession, cards: DataFrame) -> DataFrame:
+    rows, read = counted(master(spark, cards))
+    return layer(spark, "golden-listings", listings.build_golden(rows), read=read)
+
+
+def published(spark: SparkSession, cards: DataFrame) -> DataFrame:
+    rows, read = counted(golden(spark, cards))
+    return layer(spark, "published-listings", listings.remove_listing_outliers(rows), read=read)
+
+
+def master_of(spark: SparkSession, root: str) -> DataFrame:
+    return master(spark, raw_listings_of(spark, root))
+
+
 def golden_of(spark: SparkSession, root: str) -> DataFrame:
-    master, read = counted(master_of(spark, root))
-    return layer(spark, "golden-listings", listings.build_golden(master), read=read)
+    return golden(spark, raw_listings_of(spark, root))
 
 
 def listings_of(spark: SparkSession, root: str) -> DataFrame:
     """The published listings."""
-    golden, read = counted(golden_of(spark, root))
-    return layer(spark, "published-listings", listings.remove_listing_outliers(golden), read=read)
+    return published(spark, raw_listings_of(spark, root))

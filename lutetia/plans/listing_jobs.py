@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lutetia.operators import compare, listing_market, listings
 from lutetia.operators.filters import ListingFilter, filter_listings
 from lutetia.sources import sinks
-from lutetia.plans.inputs import golden_of, listings_of, master_of, raw_listings_of, sales_of
+from lutetia.sources.listing_pages import extract_cards
+from lutetia.sources.tables import read_table
+from lutetia.plans.inputs import cards_of, golden_of, listings_of, master_of, published, raw_listings_of, sales_of
 
 # The sample selection of the filtered-listings job: district 11, 30-90 m², site orpi.
 SAMPLE_LISTING_FILTER = ListingFilter(district=11, surface_min=30, surface_max=90, source="orpi")
@@ -106,6 +109,17 @@ def price_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return compare.price_gaps(compare.compare_mean_by_district(listings_of(spark, root), sales_of(spark, root)))
 
 
+def extract_listing_cards_job(spark: SparkSession, root: str) -> DataFrame:
+    return extract_cards(read_table(spark, root, "listing_pages"), read_table(spark, root, "card_rules"))
+
+
+def publish_page_listings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored pages to published listings; a card is known by its page and its position there."""
+    cards = cards_of(spark, root).withColumn("card_id", F.struct("page_id", "position")).drop("page_id", "position")
+    return published(spark, cards).select("card_id.*", "source", "property_type", "price", "surface", "rooms", "postcode",
+                                          "unit_price", "scraped_at")
+
+
 def sync_to_database_job(spark: SparkSession, root: str) -> DataFrame:
     """Append the published listings to an embedded database and read the per-site count back."""
     url = sinks.derby_url()
