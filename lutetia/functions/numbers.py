@@ -1,4 +1,4 @@
-"""Numeric text parsing and rounding expressions."""
+"""Numeric text parsing."""
 
 from __future__ import annotations
 
@@ -14,12 +14,3 @@ def plain_number(col: Column | str) -> Column:
     """The value of plain decimal text as a double, else null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double"))
-
-
-def round_half_up(col: Column, places: int) -> Column:
-    """Half-up rounding on the decimal form of a double."""
-    return F.round(col, places)
-
-
-def round_half_even(col: Column, places: int) -> Column:
-    return F.bround(col, places)

@@ -20,14 +20,6 @@ SITES_WITH_UNIT_PRICE = {"orpi", "lefigaro"}
 OTHER_SITES = "__other__"
 
 
-def read_feed(spark, path: str, fmt: str = "parquet", has_unit_price: bool = True) -> DataFrame:
-    """Read one feed file with the declared all-text card schema."""
-    schema = RAW_LISTING_SCHEMA if has_unit_price else RAW_LISTING_SCHEMA.__class__(
-        [f for f in RAW_LISTING_SCHEMA.fields if f.name != "prix_m2"])
-    reader = spark.read.schema(schema)
-    return reader.parquet(path) if fmt == "parquet" else reader.option("header", True).csv(path)
-
-
 def split_feeds(raw: DataFrame) -> dict[str, DataFrame]:
     """The per-site feeds of a stacked card table; sites outside the known list form one feed."""
     out = {}
