@@ -36,9 +36,17 @@ def shared_targets(sizes: list[int], weights: list[float], total: float, most: f
 
 
 def highest_quotients(claims: list[float], seats: int, limits: list[int]) -> list[int]:
-    """Sainte-Lague apportionment: each seat goes to the highest claim / (2 x own seats + 1) below its limit."""
-    won = [0] * len(claims)
-    queue = [(-claim, i) for i, claim in enumerate(claims) if limits[i] > 0 and claim > 0]
+    """Sainte-Lague apportionment: each seat goes to the highest claim / (2 x own seats + 1) below its limit.
+
+    Rounding the claims over one divisor gives the seats with the highest quotients at once. A
+    divisor a little too large leaves one or two seats per claim to deal singly, however many seats there are.
+    """
+    divisor = sum(claims) / max(seats - len(claims), 0.5)
+    won = [min(limit, int(claim / divisor + 0.5)) if divisor else 0 for claim, limit in zip(claims, limits)]
+    if sum(won) > seats:
+        won = [0] * len(claims)
+    seats -= sum(won)
+    queue = [(-claim / (2 * own + 1), i) for i, (claim, own) in enumerate(zip(claims, won)) if own < limits[i] and claim > 0]
     heapq.heapify(queue)
     while seats and queue:
         _, i = heapq.heappop(queue)
@@ -50,12 +58,12 @@ def highest_quotients(claims: list[float], seats: int, limits: list[int]) -> lis
 
 
 def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]], share: float = 1.5, most: int = 2,
-                blocks: int = 200_000, shards: int = 4096, seed: int = 11) -> DataFrame:
+                blocks: int = 100, shards: int = 4096, seed: int = 11) -> DataFrame:
     """Decide how many words a mix takes from each row of ``doc_id, text, source``.
 
     ``weigh`` gives the weights of the sources, which come in code-point order with null
-    last. The mix has ``share`` times all words, in about ``blocks`` blocks of equal size.
-    The blocks are dealt to the sources by highest quotients. A source's documents lie in
+    last. The mix has ``share`` times all words, in blocks of equal size, of which the smallest
+    source fills at least ``blocks`` if it has as many words. They are dealt to the sources by highest quotients. A source's documents lie in
     ``shards`` by a seeded hash; its shards are taken whole in hash order, as often as the
     quota covers the source, and the last round ends inside one document.
 
@@ -69,7 +77,7 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]
     sources.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     names, sizes = [r["source"] for r in sources], [r["size"] for r in sources]
     targets = shared_targets(sizes, weigh(names), share * sum(sizes), most)
-    block = max(1, round(share * sum(sizes) / blocks))
+    block = max(1, min(filter(None, sizes), default=1) // blocks)
     quotas = highest_quotients(targets, round(sum(targets) / block), [most * s // block for s in sizes])
     plan = [(name, size, target, quota * block // max(size, 1), quota * block % max(size, 1))
             for name, size, target, quota in zip(names, sizes, targets, quotas)]

@@ -170,11 +170,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep one document of each group, the one with the smallest doc_id.
 
-    All columns stay. Of rows that share a kept doc_id one remains; rows without doc_id stay.
+    All columns stay. Of rows that share a kept doc_id one remains, from the group that it leads; rows
+    without doc_id stay.
     """
-    groups = stored(near_duplicates(docs, shingle, max_bits).select("doc_id", "component_id"), "simhash-groups")
-    heads = groups.filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    once, often = heads.filter("rows = 1").select("doc_id"), heads.filter("rows > 1").select("doc_id")
-    return (docs.join(once, "doc_id", "left_semi")
-            .unionByName(docs.join(often, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-            .unionByName(docs.filter("doc_id is null")))
+    groups = stored(near_duplicates(docs, shingle, max_bits).filter("doc_id is not null"), "simhash-groups")
+    heads = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.expr("doc_id = component_id")).alias("leads"))
+    once = heads.filter("leads and rows = 1").select("doc_id")
+    # Rows with a repeated doc_id can lie in different groups, so their fingerprints tell which of them lead.
+    often = (groups.filter("doc_id = component_id").join(heads.filter("leads and rows > 1"), "doc_id", "left_semi")
+             .select("doc_id", "fingerprint").distinct())
+    repeated = docs.join(often.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+        simhash_column(F.col("text"), shingle).alias("fingerprint"))
+    leading = repeated.join(often, ["doc_id", "fingerprint"]).dropDuplicates(["doc_id"]).select("row.*")
+    return (docs.join(once, "doc_id", "left_semi").unionByName(leading).unionByName(docs.filter("doc_id is null")))

@@ -9,6 +9,23 @@ def test_highest_quotients_by_hand():
     assert mixing.highest_quotients([1.0, 0.0], 5, [2, 5]) == [2, 0]
 
 
+def test_many_seats_are_dealt_like_few():
+    claims = [900.5, 77.0, 21.0, 3.2, 0.4]
+    won = [0] * len(claims)
+    for _ in range(5000):
+        won[max(range(len(claims)), key=lambda i: claims[i] / (2 * won[i] + 1))] += 1
+    assert mixing.highest_quotients(claims, 5000, [9999] * 5) == won
+    assert sum(mixing.highest_quotients(claims, 10 ** 13, [10 ** 13] * 5)) == 10 ** 13
+
+
+def test_a_small_source_meets_its_target_beside_a_large_one(spark):
+    rows = [(i, "w " * 2000, "a") for i in range(300)] + [(1000 + i, "w w w", "b") for i in range(3)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), mixing.cycle_weights)
+    taken = {r["source"]: (r["taken"], r["target"]) for r in found.groupBy("source").agg(
+        {"mix.taken": "sum", "mix.target": "max"}).toDF("source", "taken", "target").collect()}
+    assert taken["b"] == (18, 18) and abs(taken["a"][0] - taken["a"][1]) <= 1
+
+
 def test_excess_is_shared_again():
     assert mixing.shared_targets([10, 100, 100], [5, 2, 1], 210, 2) == pytest.approx([20, 2 / 3 * 190, 190 / 3])
     assert mixing.shared_targets([0, 4], [5, 1], 6, 2) == [0, 6]

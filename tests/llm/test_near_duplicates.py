@@ -60,3 +60,9 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["3", "7", "9", "None"]
     assert near_duplicates(docs.filter(F.lit(False))).count() == 0
+
+
+def test_a_repeated_id_keeps_only_the_row_that_leads_its_group(spark):
+    rows = [(3, "a b c d e f g h", "x"), (5, "a b c d e f g h", "copy of 3"), (5, "q r s t u v w x", "leads"), (6, "q r s t u v w x", "copy of 5")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string"))
+    assert sorted((r["doc_id"], r["fingerprint"]) for r in kept.collect()) == [(3, "x"), (5, "leads")]
