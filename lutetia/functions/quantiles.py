@@ -7,12 +7,13 @@ Spark's built-in ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so one hot group (a district with a third of all sales) lands
 in one task's memory. Here the work is split instead:
 
-1. every value gets an order-preserving bucket on a fine logarithmic scale
-   (about 0.025% wide), and rows are counted per ``(group, bucket)`` with a
-   map-side combined aggregation; the bucket table is small;
-2. running sums over each group's buckets locate the buckets that hold the
+1. equal values of a group are counted with a map-side combined aggregation, so a
+   value that many rows share is one row from then on;
+2. every value gets an order-preserving bucket on a fine logarithmic scale
+   (about 0.025% wide), and the counts are added up per ``(group, bucket)``;
+3. running sums over each group's buckets locate the buckets that hold the
    ranks the quantiles need;
-3. only the rows of those few buckets are ranked exactly.
+4. only the values of those few buckets are ranked exactly.
 
 The answer is always exact; buckets only narrow the search.
 """
@@ -54,10 +55,12 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                      *[F.col(c).cast("double").alias(f"_s_{c}") for c in sums])
     if not keys:
         base = base.withColumn(_GLOBAL, F.lit(0))
-    base = base.where(F.col("_v").isNotNull() & ~F.isnan("_v")).withColumn("_b", order_bucket(F.col("_v")))
+    values = (base.where(F.col("_v").isNotNull() & ~F.isnan("_v")).groupBy(*group, "_v")
+              .agg(F.count(F.lit(1)).alias("_c"), *[F.sum(f"_s_{c}").alias(f"_s_{c}") for c in sums])
+              .withColumn("_b", order_bucket(F.col("_v"))))
 
-    per_bucket = base.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_bc"),
-                                                *[F.sum(f"_s_{c}").alias(f"_bs_{c}") for c in sums])
+    per_bucket = values.groupBy(*group, "_b").agg(F.sum("_c").alias("_bc"),
+                                                  *[F.sum(f"_s_{c}").alias(f"_bs_{c}") for c in sums])
     w_all = Window.partitionBy(*group)
     w_run = w_all.orderBy("_b")
     for c in sums:
@@ -77,12 +80,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
             holds = holds | ((r > F.col("_lo")) & (r <= F.col("_hi")))
     targets = per_bucket.where(holds).select(*group, "_b", "n", "_lo", *[f"sum_{c}" for c in sums])
 
-    # Rows of the target buckets only; ties share one rank range [_start + 1, _end].
-    inside = base.select(*group, "_v", "_b").join(targets, group + ["_b"])
-    w_upto = Window.partitionBy(*group, "_b").orderBy("_v").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    w_tie = Window.partitionBy(*group, "_b", "_v")
-    inside = inside.withColumn("_end", F.col("_lo") + F.count(F.lit(1)).over(w_upto)).withColumn(
-        "_start", F.col("_end") - F.count(F.lit(1)).over(w_tie))
+    # Values of the target buckets only; the rows of a value share the ranks [_start + 1, _end].
+    inside = values.select(*group, "_v", "_c", "_b").join(targets, group + ["_b"])
+    w_upto = Window.partitionBy(*group, "_b").orderBy("_v")
+    inside = inside.withColumn("_end", F.col("_lo") + F.sum("_c").over(w_upto)).withColumn(
+        "_start", F.col("_end") - F.col("_c"))
 
     aggs = [F.max("n").alias("n"), *[F.max(f"sum_{c}").alias(f"sum_{c}") for c in sums]]
     for name, _, r_lo, r_hi in ranks:

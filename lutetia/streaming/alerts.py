@@ -12,11 +12,13 @@ not by the number of events; the run detection windows are per rule.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lutetia.sources import files
 from lutetia.streaming.events import is_http
 from lutetia.streaming.metrics import SERIES_BOUNDS, quantile_from_buckets
 
@@ -125,3 +127,24 @@ def firing_episodes(conditions: DataFrame) -> DataFrame:
 
 def evaluate_alerts(spark: SparkSession, events: DataFrame) -> DataFrame:
     return firing_episodes(minute_conditions(spark, events))
+
+
+def announce_changes(spark: SparkSession, episodes: DataFrame, folder: str) -> DataFrame:
+    """Store the firings and resolutions that no earlier run stored in ``folder``, and return them.
+
+    The stored changes are the state that outlives a restart: a later run over a longer log
+    announces the end of an episode but not its start again, also when late lines moved that start.
+    """
+    changes = episodes.select("rule", "pending_at", "resolved_at", F.explode(F.array(
+        F.struct(F.lit("firing").alias("change"), F.col("fired_at").alias("at")),
+        F.struct(F.lit("resolved").alias("change"), F.col("resolved_at").alias("at")))).alias("_c"))
+    changes = changes.select("rule", "pending_at", "resolved_at", "_c.*").where("at is not null")
+    if files.exists(spark, folder):
+        known = spark.read.parquet(f"{folder}/*").select(F.col("rule").alias("_rule"), F.col("change").alias("_change"),
+                                                         F.col("at").alias("_at"))
+        same = ((F.col("rule") == F.col("_rule")) & (F.col("change") == F.col("_change")) & (F.col("_at") >= F.col("pending_at"))
+                & (F.col("resolved_at").isNull() | (F.col("_at") <= F.col("resolved_at"))))
+        changes = changes.join(known, same, "left_anti")
+    target = f"{folder}/{uuid.uuid4().hex}"
+    changes.select("rule", "change", "at").write.parquet(target)
+    return spark.read.parquet(target)

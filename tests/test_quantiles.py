@@ -43,3 +43,10 @@ def test_sums_ride_along_with_the_quantiles(spark):
     df = spark.createDataFrame([(1, 2.0, 10.0), (1, 4.0, 30.0), (2, 1.0, 5.0)], "g int, v double, w double")
     out = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"m": 0.5}, sums=["w"]).collect()}
     assert out[1]["sum_w"] == 40.0 and out[1]["m"] == 3.0 and out[2]["sum_w"] == 5.0
+
+
+def test_one_value_may_hold_most_rows(spark):
+    df = spark.range(0, 9000).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(2).cast("double").alias("v"))
+    row = exact_quantiles(df, [], "v", {"m": 0.5, "q9": 0.9}).first()
+    expected = df.agg(F.percentile("v", [0.5, 0.9])).first()[0]
+    assert row["n"] == 9000 and [row["m"], row["q9"]] == expected
