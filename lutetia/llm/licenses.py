@@ -29,7 +29,7 @@ def _words(text: Column) -> Column:
 
 
 def _key_words(vectors: dict[str, dict[str, float]], least: float) -> list[str]:
-    """Words of which a line must hold at least one to reach the cosine ``least`` with any template.
+    """Words of which a text must hold at least one to reach the cosine ``least`` with any template.
 
     Without a template's heaviest words, the rest of its vector is too short for that.
     """
@@ -44,38 +44,66 @@ def _key_words(vectors: dict[str, dict[str, float]], least: float) -> list[str]:
     return sorted(keys)
 
 
+def _enough(vector: dict[str, float], least: float) -> int:
+    """How many words of a template a text must hold at least to reach the cosine ``least`` with it."""
+    needed, count = least * least * sum(w * w for w in vector.values()) - 1e-9, 0
+    for weight in sorted(vector.values(), reverse=True):
+        if needed <= 0:
+            break
+        needed -= weight * weight
+        count += 1
+    return count
+
+
+def _runs(words: Column, template: list[str], keys: list[str], enough: int) -> Column:
+    """Runs of as many words as the template has, with one of ``keys`` and ``enough`` words of the template."""
+    n = len(template)
+    at = F.filter(F.transform(words, lambda w, i: F.when(w.isin(keys), i + 1)), lambda i: i.isNotNull())
+    starts = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(F.greatest(i - (n - 1), F.lit(1)), i))))
+    held = F.array(*map(F.lit, sorted(set(template))))
+    return F.filter(F.transform(starts, lambda i: F.slice(words, i, n)), lambda run: F.size(F.array_intersect(run, held)) >= enough)
+
+
+def _named(name: str, runs: Column) -> Column:
+    return F.transform(runs, lambda run: F.struct(F.lit(name).alias("license"), F.array_join(run, " ").alias("run")))
+
+
 def match_notices(files: DataFrame, notices: dict[str, str] = NOTICES, least: float = 0.7) -> DataFrame:
-    """``doc_id, license, score`` of the files of which a line is like a notice.
+    """``doc_id, license, score`` of the files of which a run of words is like a notice.
 
-    Lines and notices are compared by the cosine of their TF-IDF vectors. The document counts cover
+    A notice is compared with every run of as many words, whatever stands before or after it and
+    wherever lines end, by the cosine of their TF-IDF vectors. The document counts cover all words of
     all files; only those of the words of the notices, a fixed set, reach the driver.
     """
+    spark = files.sparkSession
     terms = {name: re.findall(WORDS, text.lower()) for name, text in notices.items()}
     vocabulary = sorted({w for words in terms.values() for w in words})
-    held = F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, vocabulary)))
-    counted = files.select(F.explode(F.concat(held, F.array(F.lit("")))).alias("word")).groupBy("word").count().collect()
-    counts = {r["word"]: r["count"] for r in counted}
+    # The empty word counts the files.
+    held = F.concat(F.array_distinct(_words(F.col("text"))), F.array(F.lit("")))
+    counted = stored(files.select(F.explode(held).alias("word")).groupBy("word").agg(F.count("*").alias("files")), "word-counts")
+    counts = {r["word"]: r["files"] for r in counted.filter(F.col("word").isin(["", *vocabulary])).collect()}
     total = counts.pop("", 0)
     weight = {w: math.log((total + 1) / (counts.get(w, 0) + 1)) + 1 for w in vocabulary}
-    vectors = {name: {w: words.count(w) * weight[w] for w in words} for name, words in terms.items()}
-    rows = [(w, weight[w], name, vector[w] / math.sqrt(sum(x * x for x in vector.values())))
-            for name, vector in vectors.items() for w in vector]
-    spark = files.sparkSession
-    idf = spark.createDataFrame(sorted(weight.items()), "word string, idf double")
-    parts = spark.createDataFrame([(w, name, x) for w, _, name, x in rows], "word string, license string, part double")
-
-    keys = r"(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, _key_words(vectors, least))) + r")(?![a-z0-9])"
-    lines = (files.filter(F.col("text").rlike(keys)).select("doc_id", F.posexplode(F.split("text", r"[\r\n]+")).alias("line", "text"))
-             .filter(F.col("text").rlike(keys)))
-    # Words outside the notices weigh as much as words that no file holds.
-    words = (lines.select("doc_id", "line", F.explode(_words(F.col("text"))).alias("word")).groupBy("doc_id", "line", "word").count()
-             .join(F.broadcast(idf), "word", "left")
-             .withColumn("x", F.col("count") * F.coalesce("idf", F.lit(math.log(total + 1) + 1))))
-    words = stored(words, "notice-words")
-    norms = words.groupBy("doc_id", "line").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
-    scores = (words.join(F.broadcast(parts), "word").groupBy("doc_id", "line", "license").agg(F.sum(F.col("x") * F.col("part")).alias("dot"))
-              .join(norms, ["doc_id", "line"]).withColumn("score", F.col("dot") / F.col("norm")).filter(F.col("score") >= least))
-    best = scores.groupBy("doc_id").agg(F.min(F.struct((-F.col("score")).alias("score"), "license")).alias("best"))
+    vectors = {name: {w: (1 + math.log(words.count(w))) * weight[w] for w in words} for name, words in terms.items()}
+    parts = spark.createDataFrame([(name, w, x / math.sqrt(sum(y * y for y in vector.values())))
+                                   for name, vector in vectors.items() for w, x in vector.items()],
+                                  "license string, word string, part double")
+
+    keys = {name: _key_words({name: vector}, least) for name, vector in vectors.items()}
+    any_key = r"(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, sorted(set().union(*keys.values())))) + r")(?![a-z0-9])"
+    found = [_named(name, _runs(F.col("words"), terms[name], keys[name], _enough(vector, least))) for name, vector in vectors.items()]
+    runs = stored(files.filter(F.col("text").rlike(any_key)).select("doc_id", _words(F.col("text")).alias("words"))
+                  .select("doc_id", F.explode(F.concat(*found)).alias("found")).select("doc_id", "found.*"), "notice-runs")
+    # Equal runs of many files are compared once.
+    words = stored(runs.select("license", "run").distinct().select("license", "run", F.explode(F.split("run", " ")).alias("word"))
+                   .groupBy("license", "run", "word").count(), "notice-words")
+    rarity = stored(counted.join(words.select("word").distinct(), "word", "left_semi")
+                    .select("word", (F.log(F.lit(total + 1.0) / (F.col("files") + 1)) + 1).alias("idf")), "word-weights")
+    x = (1 + F.log("count")) * F.col("idf")
+    scores = (words.join(rarity, "word").join(F.broadcast(parts), ["license", "word"], "left").groupBy("license", "run")
+              .agg((F.sum(x * F.coalesce("part", F.lit(0.0))) / F.sqrt(F.sum(x * x))).alias("score")).filter(F.col("score") >= least))
+    best = runs.join(scores, ["license", "run"]).groupBy("doc_id").agg(
+        F.min(F.struct((-F.round("score", 9)).alias("score"), "license")).alias("best"))
     return best.select("doc_id", "best.license", F.least(-F.col("best.score"), F.lit(1.0)).alias("score"))
 
 

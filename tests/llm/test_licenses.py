@@ -23,5 +23,17 @@ def test_notices_and_nearest_licence_file(spark):
     assert len(found) == len(rows) and {found[100 + i] for i in range(50)} == {(None, None)}
 
 
+def test_notices_inside_longer_lines_and_over_two_lines(spark):
+    # Made-up files: each common word stands in all others, so that it weighs little.
+    plain = "this file is for the driver see under c a of in work and license details"
+    texts = ["Copyright (c) 2024 Jane Doe. Released under the MIT License.",
+             "This file is released under the MIT License, see LICENSE for details.",
+             "# This work is licensed under the GNU General\n# Public License, version 3, or so we say",
+             "The driver was released under a tree, see the license of this file."]
+    docs = spark.createDataFrame([(i, f"x/{i}", t, "") for i, t in enumerate(texts + [plain] * 300)], SCHEMA)
+    found = {r["doc_id"]: (r["license"], round(r["score"], 6)) for r in scan_licenses(docs).collect() if r["license"]}
+    assert found == {0: ("MIT", 1.0), 1: ("MIT", 1.0), 2: ("GPL-3.0-only", 1.0)}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
