@@ -1,4 +1,4 @@
-from lutetia.llm.licenses import scan_licenses
+from lutetia.llm.licenses import license_texts, scan_licenses
 
 SCHEMA = "doc_id long, path string, text string, license string"
 
@@ -35,5 +35,27 @@ def test_notices_inside_longer_lines_and_over_two_lines(spark):
     assert found == {0: ("MIT", 1.0), 1: ("MIT", 1.0), 2: ("GPL-3.0-only", 1.0)}
 
 
+def test_licence_texts_titles_headers_and_tags(spark):
+    # Made-up files around real licence texts.
+    owner = "Copyright (c) 2024 Jane Doe\n\n"
+    texts = {name: owner + text for name, [text] in license_texts().items()}
+    rows = [(f"{name}/LICENSE", text, name) for name, text in texts.items()] + [(f"{name}/src/a.c", "int a;", name) for name in texts]
+    gnu = ("/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {} Public License as"
+           " published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version. */")
+    rows += [
+        ("t1/LICENSE", "MIT License", "MIT"), ("t2/COPYING", "GNU GENERAL PUBLIC LICENSE", "GPL-1.0-or-later"),
+        ("t3/LICENSE.md", "BSD 3-Clause License\n" + owner, "BSD-3-Clause"),
+        ("h1.c", gnu.format("General"), "GPL-3.0-or-later"), ("h2.c", gnu.format("Lesser General"), "LGPL-3.0-or-later"),
+        ("h3.c", texts["MIT"].replace("\n", "\n// "), "MIT"), ("h4.c", texts["BSD-2-Clause"], "BSD-2-Clause"),
+        ("h5.c", texts["BSD-3-Clause"].replace("the copyright holder nor", "Jane Doe nor"), "BSD-3-Clause"),
+        ("s1.c", "/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */", "GPL-2.0-only WITH Linux-syscall-note"),
+        ("s2.html", "<!-- SPDX-License-Identifier: (MIT OR Apache-2.0) -->", "(MIT OR Apache-2.0)"),
+        ("p.txt", "The MIT License is short, and the work of the public is free.", None),
+    ] + [(f"x/{i}", "this is the work of a public office and it is in the city or under a tree", None) for i in range(300)]
+    docs = spark.createDataFrame([(i, path, text, "") for i, (path, text, _) in enumerate(rows)], SCHEMA)
+    found = {r["path"]: r["license"] for r in scan_licenses(docs).collect()}
+    assert found == {path: expected for path, _, expected in rows}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
