@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -33,13 +34,12 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(fits(r), F.lit(r)) for r in longest], F.lit(None).cast("string"))
 
 
-def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
-                 rounds: int = 50) -> DataFrame:
+def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Personalised PageRank of ``host, trust, distrust`` seeds over links ``source, target``.
 
     Trust follows links; distrust follows them backwards, to the hosts that link to a blocked one.
-    Each host shares its score equally among its links. The rounds end when the scores together
-    move by less than ``tolerance`` per seed, which damping brings about within ``rounds``.
+    Each host shares its score equally among its links. There are as many rounds as damping needs to
+    shrink a seed to ``tolerance``, whatever other hosts there are; they end early only when no score moves at all.
     """
     forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("giver"), F.col("target").alias("host"))
     back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("giver"), F.col("source").alias("host"))
@@ -49,8 +49,8 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tole
     base = stored(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust"))
                                .alias("kind", "seed")).filter("seed > 0")
                   .select("host", "kind", (F.col("seed") * (1 - damping)).alias("score")), "host-seeds")
-    scores, size = base.withColumn("before", F.col("score")), max(1, base.count())
-    for _ in range(rounds):
+    scores = base.withColumn("before", F.col("score"))
+    for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
         given = (scores.select(F.col("host").alias("giver"), "kind", "score").join(shares, ["kind", "giver"])
                  .select("host", "kind", (F.col("score") * F.col("share")).alias("score"), F.lit(0.0).alias("before")))
         seen = Observation()
@@ -58,7 +58,7 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tole
                         .unionByName(scores.select("host", "kind", F.lit(0.0).alias("score"), F.col("score").alias("before")))
                         .groupBy("host", "kind").agg(F.sum("score").alias("score"), F.sum("before").alias("before"))
                         .observe(seen, F.sum(F.abs(F.col("score") - F.col("before"))).alias("moved")), "host-scores")
-        if (seen.get["moved"] or 0) <= tolerance * size:
+        if not seen.get["moved"]:
             break
     return scores.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
                                         for kind in ("trust", "distrust")])

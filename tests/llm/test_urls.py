@@ -36,5 +36,12 @@ def test_rules_and_spread(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_unrelated_hosts_do_not_stop_the_spread(spark):
+    rows = [(1, "http://x.net/", link("http://y.net/")), (2, "http://y.net/", link("http://bad.com/")), (3, "http://bad.com/", "")]
+    rows += [(10 + i, f"http://h{i}.org/", "") for i in range(5000)]
+    found = filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), RULES).filter("page_id < 10")
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {1: "block", 2: "block", 3: "block"}
+
+
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
