@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from lutetia.llm.storage import stored
 
-# A term is a run of words that ends after punctuation or an "e", so an edit changes only the terms around it.
-TERM_BREAK = r"(?<=[\p{Punct}e])\s+"
+# Letters written without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3041-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+SPACE = r"\s\p{Z}"
+# A term is a word, or each three letters in a row where words have no spaces.
+WORD = rf"[^{SPACE}]+"
+WORD_OR_LETTERS = rf"(?=([{UNSPACED}]{{1,3}}|[^{SPACE}{UNSPACED}]+))(?:[{UNSPACED}]|[^{SPACE}{UNSPACED}]+)"
 SAMPLES, GROUP, DIGITS = 32, 8, 4
 
 
@@ -54,10 +58,11 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def text_terms(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """The terms of whole texts, each weighted by the characters it covers; an empty text has one empty term."""
-    terms = texts.select(*keys, F.explode(F.split(text, TERM_BREAK)).alias("term"))
-    return terms.groupBy(*keys, F.xxhash64("term").alias("term")).agg(
-        F.sum(F.greatest(F.length("term"), F.lit(1))).alias("weight"))
+    """The terms of whole texts, each weighted by its count; a text without words has one empty term."""
+    words = F.when(F.col(text).rlike(f"[{UNSPACED}]"), F.regexp_extract_all(text, F.lit(WORD_OR_LETTERS), F.lit(1))).otherwise(
+        F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+    terms = texts.select(*keys, F.explode_outer(words).alias("term"))
+    return terms.groupBy(*keys, F.xxhash64(F.coalesce("term", F.lit(""))).alias("term")).agg(F.count("*").alias("weight"))
 
 
 def neighbours(ids: DataFrame) -> DataFrame:

@@ -39,5 +39,17 @@ def test_edited_texts_follow_descending_ids(spark):
     assert found.near_next.drop(14).mean() < 0.3 < found.near_edited.mean()
 
 
+def test_edited_texts_stay_alike_without_punctuation_or_spaces(spark):
+    # Made-up texts: random Chinese letters, and random Russian words without punctuation.
+    rng = np.random.default_rng(3)
+    chinese = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 600))) for _ in range(20)]
+    russian = [" ".join("".join(map(chr, rng.integers(0x430, 0x450, 6))) for _ in range(200)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(chinese + russian)), "doc_id long, text string")
+    found = fingerprint_edits(docs).toPandas()
+    for side in (found[found.doc_id < 20], found[found.doc_id >= 20]):
+        assert abs(side.near_edited.mean() - 0.5) < 0.07 and side.near_edited.min() > 0.15
+        assert side.near_next.mean() < 0.05
+
+
 def test_empty_table(spark):
     assert fingerprint_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
