@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lutetia.llm import fingerprints, language, mixing, nearest, packing, quality, simhash, token_files, urls
+from lutetia.llm import fingerprints, language, mixing, nearest, packing, phrases, quality, simhash, token_files, urls
 from lutetia.llm.storage import read_table
 
 URL_RULES = {
@@ -80,3 +80,8 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page by the url rules and the links between hosts."""
     return urls.filter_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def rank_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
