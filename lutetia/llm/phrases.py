@@ -10,6 +10,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,9 +124,8 @@ def count_block(block: bytes, salt: int, reached: np.ndarray, step: int, shards:
         marks[at], ages[at] = longer, reached[longer >> shift]
 
 
-def _scan(docs: DataFrame, reached: np.ndarray, step: int, shards: int, longest: int) -> DataFrame:
+def _scan(docs: DataFrame, known: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
     """Counts of this step's phrases in one shard of ``lang, text``, added up per block."""
-    known = docs.sparkSession.sparkContext.broadcast(reached)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,23 +166,29 @@ def count_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: in
     both of its parts that are one word shorter have occurred often enough, and leaves after it has
     been counted in every shard once. Phrases of all lengths so share each scan.
 
-    Which phrases to count is read from a filter of ``2 ** filter_bits`` bytes, sent to every task. Phrases
-    that share a cell are counted too early at worst, so the filter's size changes the work, not the result.
+    Which phrases to count is read from a filter that is sent to every task. It has room for 32 times the common
+    words of the first shard, but ``2 ** filter_bits`` bytes at most. Phrases that share a cell are counted too
+    early at worst, so the filter's size changes the work, not the result.
     """
     lang, text = F.coalesce("lang", F.lit("und")), F.coalesce("text", F.lit(""))
     spark, folder = docs.sparkSession, new_work_path(docs.sparkSession, "phrase-shards")
     docs.select(lang.alias("lang"), text.alias("text"), (F.monotonically_increasing_id() % shards).cast("int").alias("shard")
                 ).write.partitionBy("shard").parquet(folder)
     dealt = spark.read.schema("lang string, text string, shard int").parquet(folder)
-    reached = np.zeros(1 << filter_bits, np.uint8)
+    reached = np.zeros(2, np.uint8)
     step, open_, done = 0, None, []
     while step < shards or reached.max() > step - shards:
         step += 1
-        counts = _scan(dealt.filter(F.col("shard") == (step - 1) % shards), reached.copy(), step, shards, longest)
+        known = spark.sparkContext.broadcast(reached)
+        counts = _scan(dealt.filter(F.col("shard") == (step - 1) % shards), known, step, shards, longest)
         if open_ is not None:
             counts = counts.unionAll(open_)
         counts = stored(counts.groupBy("lang", "phrase", "size", "mark", "since").agg(F.sum("n").alias("n")).select(
             "lang", "phrase", "size", "mark", "since", "n"), "phrase-counts")
+        known.destroy()
+        if step == 1:
+            words = counts.filter(F.col("n") >= least).count()
+            reached = np.zeros(1 << min(filter_bits, max(15, (32 * words).bit_length())), np.uint8)
         _newly_reached(counts, reached, step, least, longest)
         complete = F.col("since") <= step - shards + 1
         done.append(counts.filter(complete & ((F.col("n") >= least) | (F.col("size") == 1))))
