@@ -6,12 +6,13 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lutetia.llm.storage import stored
@@ -20,7 +21,7 @@ from lutetia.session import new_work_path
 PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 BREAK = re.compile(b"[" + PIECE_BREAKS + b"]")
 COUNTS = "lang string, phrase string, size int, mark long, since int, n long"
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 2_000_000
 BITMAP_BITS = 1 << 15
 # Odd factors and letter values of two independent word hashes.
 FACTORS = [0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93]
@@ -71,33 +72,78 @@ def blocks(texts: list[bytes]) -> Iterator[bytes]:
         yield b"\n".join(held)
 
 
-def count_block(block: bytes, salt: int, reached: np.ndarray, step: int, shards: int, longest: int
-                ) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
-    """Size, phrases, filter marks, first steps and counts of the phrases that this step counts.
+class Words(NamedTuple):
+    """The words of a block: where they start and end, the piece that holds them, and a mark for each."""
 
-    ``reached`` holds, for each filter cell, the step after which a phrase of that cell had
-    enough occurrences, or 0. A longer phrase is counted from the step after both of its
-    shorter parts got there, over as many steps as there are shards.
-    """
+    block: bytes
+    letters: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    piece: np.ndarray
+    marks: np.ndarray
+
+    def together(self, size: int) -> np.ndarray:
+        """Whether ``size`` words from each one on lie in one piece."""
+        return self.piece[:len(self.piece) - size + 1] == self.piece[size - 1:]
+
+    def extend(self, marks: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+        """Marks of the phrases of ``size`` words at some words, from the marks of phrases one word shorter."""
+        return _mixed(marks[at] * np.uint64(FACTORS[1]) + self.marks[at + size - 1])
+
+
+def read_words(block: bytes, lang: str) -> Words:
     block = block.lower().replace(b"\t", b" ")
     letters = np.frombuffer(block, np.uint8)
     breaks = np.isin(letters, np.frombuffer(PIECE_BREAKS, np.uint8))
     inside = np.concatenate([[False], ~breaks & (letters != 32), [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return
-    piece = np.cumsum(breaks, dtype=np.int32)[starts]
-    words = _word_hashes(letters, starts, ends, 0)
-    codes = _word_codes(words, _word_hashes(letters, starts, ends, 1))
-    words = _mixed(words + np.uint64(salt))
+    marks = _mixed(_word_hashes(letters, starts, ends, 0) + np.uint64(zlib.crc32(lang.encode())))
+    return Words(block, letters, starts, ends, np.cumsum(breaks, dtype=np.int32)[starts], marks)
+
+
+def _cells(marks: np.ndarray, cells: int) -> np.ndarray:
+    return marks >> np.uint64(65 - cells.bit_length())
+
+
+def tally(words: Words, counts: np.ndarray, most: int, longest: int) -> None:
+    """Add the phrases of up to ``longest`` words to the 16-bit counts of their cells, which stop at ``most``."""
+    marks = words.marks
+    for size in range(1, longest + 1):
+        if size > 1:
+            at = np.flatnonzero(words.together(size))
+            marks, known = np.zeros(len(marks), np.uint64), marks
+            marks[at] = words.extend(known, at, size)
+            cells = _cells(marks[at], len(counts))
+        else:
+            cells = _cells(marks, len(counts))
+        for i in range(0, len(cells), 1 << 15):
+            part = cells[i:i + (1 << 15)]
+            np.add.at(counts, part, 1)
+            counts[part] = np.minimum(counts[part], most)
+
+
+def count_block(words: Words, cells: np.ndarray, step: int, shards: int, longest: int
+                ) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
+    """Size, phrases, marks, first steps and counts of the phrases that this step counts.
+
+    A cell is 0 if its phrases are too rare, 1 if one may be common, and ``1 + n`` once a phrase had
+    enough occurrences after step ``n``. A longer phrase is counted from the step after both of its
+    shorter parts got there, over as many steps as there are shards. A part that shares its cell
+    with an older phrase got there no earlier than the step after it was first counted itself.
+    """
+    block, letters, starts, ends, _, marks = words
+    total = len(marks)
+    codes = None
     length = np.concatenate([[0], np.cumsum(ends - starts)])
-    shift = np.uint64(64 - (len(reached).bit_length() - 1))
 
     def counted(at: np.ndarray, size: int, marks: np.ndarray, since: np.ndarray):
+        nonlocal codes
+        if codes is None:
+            codes = _word_codes(words.marks, _word_hashes(letters, starts, ends, 1))
         ids = codes[at]
         for k in range(1, size):
-            ids = pd.factorize(ids * (len(codes) + 1) + codes[at + k])[0]
+            ids = pd.factorize(ids * (total + 1) + codes[at + k])[0]
         n = np.bincount(ids)
         some = np.zeros(len(n), np.int64)
         some[ids] = np.arange(len(at))
@@ -109,89 +155,130 @@ def count_block(block: bytes, salt: int, reached: np.ndarray, step: int, shards:
                    for a, b, simple in zip(begin.tolist(), end.tolist(), plain.tolist())]
         return size, phrases, marks[some].view(np.int64), since[some], n[n > 0]
 
+    found = cells[_cells(marks, len(cells))]
     if step <= shards:
-        yield counted(np.arange(len(words)), 1, words, np.ones(len(words), np.int32))
-    marks, ages = words, reached[words >> shift]
-    for size in range(2, min(longest, len(words)) + 1):
-        last = len(words) - size + 1
-        at = np.flatnonzero((ages[:last] > 0) & (ages[1:last + 1] > 0) & (piece[:last] == piece[size - 1:]))
-        since = np.maximum(ages[at], ages[at + 1]).astype(np.int32) + 1
-        longer = _mixed(marks[at] * np.uint64(FACTORS[1]) + words[at + size - 1])
+        yield 0, [b""], np.zeros(1, np.int64), np.ones(1, np.int32), np.array([total])
+        at = np.flatnonzero(found)
+        yield counted(at, 1, marks[at], np.ones(len(at), np.int32))
+    for size in range(2, min(longest, total) + 1):
+        last = total - size + 1
+        at = np.flatnonzero((found[:last] > 1) & (found[1:last + 1] > 1) & words.together(size))
+        since = np.maximum(found[at], found[at + 1])
+        at, since = at[since <= step], since[since <= step]
+        longer = words.extend(marks, at, size)
+        own = cells[_cells(longer, len(cells))]
         live = since > step - shards
+        if size < longest:
+            live &= own > 0
         if live.any():
-            yield counted(at[live], size, longer[live], since[live])
-        marks, ages = np.zeros(len(words), np.uint64), np.zeros(len(words), np.uint8)
-        marks[at], ages[at] = longer, reached[longer >> shift]
+            yield counted(at[live], size, longer[live], since[live].astype(np.int32))
+        marks, found = np.zeros(total, np.uint64), np.zeros(total, np.uint8)
+        marks[at], found[at] = longer, np.where(own > 1, np.maximum(own, since + 1), own)
 
 
-def _scan(docs: DataFrame, known: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
-    """Counts of this step's phrases in one shard of ``lang, text``, added up per block."""
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
+    for batch in batches:
+        texts: dict[str, list[bytes]] = {}
+        for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+            texts.setdefault(lang, []).append(text)
+        for lang, found in texts.items():
+            for block in blocks(found):
+                words = read_words(block, lang)
+                if len(words.marks):
+                    yield lang, words
+
+
+def _may_be_common(docs: DataFrame, size: int, least: int, longest: int) -> np.ndarray:
+    """Filter cells that hold at least ``least`` occurrences of phrases shorter than ``longest``.
+
+    Every task counts into cells of its own, and the counts of all tasks are added up part by part.
+    """
+    most, part = min(least, 255), min(size, BITMAP_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.uint16)
+        for _, words in _by_language(batches):
+            tally(words, counts, most, longest - 1)
+        for i in range(0, size, part):
+            cells = counts[i:i + part]
+            if cells.any():
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([zlib.compress(cells.astype(np.uint8), 1)])],
+                                                 names=["part", "cells"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(part, np.int64)
         for batch in batches:
-            texts: dict[str, list[bytes]] = {}
-            for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
-                texts.setdefault(lang, []).append(text)
-            for lang, found in texts.items():
-                for block in blocks(found):
-                    for size, phrases, marks, since, n in count_block(
-                            block, zlib.crc32(lang.encode()), known.value, step, shards, longest):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(n)), pa.array(phrases, pa.string()),
-                             pa.array(np.full(len(n), size, np.int32)), pa.array(marks), pa.array(since), pa.array(n)],
-                            names=["lang", "phrase", "size", "mark", "since", "n"])
+            for cells in batch.column("cells").to_pylist():
+                total += np.frombuffer(zlib.decompress(cells), np.uint8)
+        yield pa.RecordBatch.from_arrays([batch.column("part")[:1], pa.array([np.packbits(total >= most).tobytes()])],
+                                         names=["part", "cells"])
+
+    found = np.zeros(size, np.uint8)
+    parts = docs.select("lang", F.col("text").cast("binary")).mapInArrow(count, "part long, cells binary")
+    for i, cells in parts.groupBy("part").applyInArrow(add, "part long, cells binary").toLocalIterator():
+        found[i:i + part] = np.unpackbits(np.frombuffer(cells, np.uint8))[:part]
+    return found
+
+
+def _scan(docs: DataFrame, cells: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
+    """Counts of this step's phrases in one shard of ``lang, text``, added up per block."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _by_language(batches):
+            for size, phrases, marks, since, n in count_block(words, cells.value, step, shards, longest):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(n)), pa.array(phrases, pa.string()), pa.array(np.full(len(n), size, np.int32)),
+                     pa.array(marks), pa.array(since), pa.array(n)],
+                    names=["lang", "phrase", "size", "mark", "since", "n"])
 
     return docs.select("lang", F.col("text").cast("binary")).mapInArrow(count, COUNTS)
 
 
-def _newly_reached(counts: DataFrame, reached: np.ndarray, step: int, least: int, longest: int) -> None:
+def _note_common(counts: DataFrame, cells: np.ndarray, step: int, least: int, longest: int) -> None:
     """Note the step in the filter cells of phrases that have ``least`` occurrences by now.
 
     The cells come as bitmaps, so their size is bounded by the filter, not by the phrases.
     """
-    bits = len(reached).bit_length() - 1
-    cell = F.shiftrightunsigned("mark", 64 - bits)
-    maps = counts.filter((F.col("n") >= least) & (F.col("size") < longest)).groupBy(
+    cell = F.shiftrightunsigned("mark", 65 - len(cells).bit_length())
+    maps = counts.filter((F.col("n") >= least) & F.col("size").between(1, longest - 1)).groupBy(
         F.floor(cell / BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(cell % BITMAP_BITS).alias("cells"))
-    for part, cells in maps.toLocalIterator():
-        at = np.flatnonzero(np.unpackbits(np.frombuffer(cells, np.uint8), bitorder="little")) + part * BITMAP_BITS
-        reached[at[reached[at] == 0]] = step
+    for part, found in maps.toLocalIterator():
+        at = np.flatnonzero(np.unpackbits(np.frombuffer(found, np.uint8), bitorder="little")) + part * BITMAP_BITS
+        cells[at[cells[at] <= 1]] = step + 1
 
 
 def count_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 3, filter_bits: int = 25) -> DataFrame:
-    """``lang, phrase, size, n`` of every word, and of every longer phrase with ``least`` occurrences.
+    """``lang, phrase, size, n`` of every phrase with ``least`` occurrences; size 0 counts all words of a language.
 
     Dynamic itemset counting: the corpus is dealt into ``shards`` that are scanned in turn,
     again and again. Single words are counted from the start. A longer phrase joins as soon as
     both of its parts that are one word shorter have occurred often enough, and leaves after it has
     been counted in every shard once. Phrases of all lengths so share each scan.
 
-    Which phrases to count is read from a filter that is sent to every task. It has room for 32 times the common
-    words of the first shard, but ``2 ** filter_bits`` bytes at most. Phrases that share a cell are counted too
-    early at worst, so the filter's size changes the work, not the result.
+    Which phrases to count is read from a filter that is sent to every task. A first scan adds up all
+    phrases that share a cell of it, so that rare ones are never listed. The filter has a cell for each
+    16 bytes of text, but at most ``2 ** filter_bits``. Phrases that share a cell are counted needlessly or
+    too early at worst, so the filter's size changes the work, not the result.
     """
     lang, text = F.coalesce("lang", F.lit("und")), F.coalesce("text", F.lit(""))
-    spark, folder = docs.sparkSession, new_work_path(docs.sparkSession, "phrase-shards")
+    spark, folder, seen = docs.sparkSession, new_work_path(docs.sparkSession, "phrase-shards"), Observation()
     docs.select(lang.alias("lang"), text.alias("text"), (F.monotonically_increasing_id() % shards).cast("int").alias("shard")
-                ).write.partitionBy("shard").parquet(folder)
+                ).observe(seen, F.sum(F.octet_length("text")).alias("letters")).write.partitionBy("shard").parquet(folder)
     dealt = spark.read.schema("lang string, text string, shard int").parquet(folder)
-    reached = np.zeros(2, np.uint8)
+    size = 1 << min(filter_bits, max(12, ((seen.get["letters"] or 0) // 16).bit_length()))
+    cells = _may_be_common(dealt, size, least, longest)
     step, open_, done = 0, None, []
-    while step < shards or reached.max() > step - shards:
+    while step < shards or cells.max() + longest - 2 > step - shards + 1:
         step += 1
-        known = spark.sparkContext.broadcast(reached)
+        known = spark.sparkContext.broadcast(cells)
         counts = _scan(dealt.filter(F.col("shard") == (step - 1) % shards), known, step, shards, longest)
         if open_ is not None:
             counts = counts.unionAll(open_)
         counts = stored(counts.groupBy("lang", "phrase", "size", "mark", "since").agg(F.sum("n").alias("n")).select(
             "lang", "phrase", "size", "mark", "since", "n"), "phrase-counts")
         known.destroy()
-        if step == 1:
-            words = counts.filter(F.col("n") >= least).count()
-            reached = np.zeros(1 << min(filter_bits, max(15, (32 * words).bit_length())), np.uint8)
-        _newly_reached(counts, reached, step, least, longest)
+        _note_common(counts, cells, step, least, longest)
         complete = F.col("since") <= step - shards + 1
-        done.append(counts.filter(complete & ((F.col("n") >= least) | (F.col("size") == 1))))
+        done.append(counts.filter(complete & ((F.col("n") >= least) | (F.col("size") == 0))))
         open_ = counts.filter(~complete)
     return reduce(DataFrame.unionAll, done).select("lang", "phrase", "size", "n")
 
@@ -211,8 +298,8 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, most: int =
     read whole. Shards and filter only change the work, see ``count_phrases``.
     """
     counts = count_phrases(docs, least, longest, shards, filter_bits)
-    total = counts.filter("size = 1").groupBy("lang").agg(F.sum("n").alias("total"))
-    common = stored(counts.filter(F.col("n") >= least), "common-phrases")
+    total = counts.filter("size = 0").select("lang", F.col("n").alias("total"))
+    common = stored(counts.filter("size > 0"), "common-phrases")
     phrases = common.filter("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
 
     def part(start, length):

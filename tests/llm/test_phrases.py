@@ -36,10 +36,10 @@ def all_phrases(rows, least, most):
     return found
 
 
-@pytest.mark.parametrize("shards, filter_bits", [(1, 16), (3, 25), (4, 3)])
+@pytest.mark.parametrize("shards, filter_bits", [(1, 16), (3, 25), (3, 6), (4, 7)])
 def test_equals_a_table_of_all_phrases(spark, shards, filter_bits):
     draw = random.Random(3)
-    words = ["New", "york", "York", "city", "É", "é", "of", "the", "a", "\x1c", "中文", "&", "state\tof", "the  art"]
+    words = ["New", "york", "York", "city", "É", "é", "of", "the", "a", "\x1c", "中文", "&", "state\tof", "the  art", *(f"rare{i} rare{i + 1} rare{i + 2}" for i in range(60))]
     weights = [1 / (i + 1) for i in range(len(words))]
     rows = [(i, draw.choice(["en", "fr", None]), "".join(w + draw.choice([" "] * 9 + [". ", "\n", " "])
              for w in draw.choices(words, weights, k=draw.randrange(60))), 0, "x") for i in range(200)]
