@@ -107,7 +107,7 @@ def _cells(marks: np.ndarray, cells: int) -> np.ndarray:
 
 
 def tally(words: Words, counts: np.ndarray, most: int, longest: int) -> None:
-    """Add the phrases of up to ``longest`` words to the 16-bit counts of their cells, which stop at ``most``."""
+    """Add the phrases of up to ``longest`` words to the counts of their cells, which stop at ``most``."""
     marks = words.marks
     for size in range(1, longest + 1):
         if size > 1:
@@ -117,10 +117,11 @@ def tally(words: Words, counts: np.ndarray, most: int, longest: int) -> None:
             cells = _cells(marks[at], len(counts))
         else:
             cells = _cells(marks, len(counts))
-        for i in range(0, len(cells), 1 << 15):
-            part = cells[i:i + (1 << 15)]
-            np.add.at(counts, part, 1)
-            counts[part] = np.minimum(counts[part], most)
+        cells = np.sort(cells.astype(np.uint32))
+        edges = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1], [True]]))
+        if len(cells):
+            cells = cells[edges[:-1]]
+            counts[cells] = np.minimum(counts[cells] + np.diff(edges), most)
 
 
 def count_block(words: Words, cells: np.ndarray, step: int, shards: int, longest: int
@@ -196,13 +197,13 @@ def _may_be_common(docs: DataFrame, size: int, least: int, longest: int) -> np.n
     most, part = min(least, 255), min(size, BITMAP_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.uint16)
+        counts = np.zeros(size, np.uint8)
         for _, words in _by_language(batches):
             tally(words, counts, most, longest - 1)
         for i in range(0, size, part):
             cells = counts[i:i + part]
             if cells.any():
-                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([zlib.compress(cells.astype(np.uint8), 1)])],
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([zlib.compress(cells, 1)])],
                                                  names=["part", "cells"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,20 +234,26 @@ def _scan(docs: DataFrame, cells: Broadcast, step: int, shards: int, longest: in
     return docs.select("lang", F.col("text").cast("binary")).mapInArrow(count, COUNTS)
 
 
-def _note_common(counts: DataFrame, cells: np.ndarray, step: int, least: int, longest: int) -> None:
+def _note_common(counts: DataFrame, cells: np.ndarray, step: int, least: int, longest: int) -> int:
     """Note the step in the filter cells of phrases that have ``least`` occurrences by now.
 
+    Returns the last step from which phrases that hold one of them can be counted.
+
     The cells come as bitmaps, so their size is bounded by the filter, not by the phrases.
     """
     cell = F.shiftrightunsigned("mark", 65 - len(cells).bit_length())
     maps = counts.filter((F.col("n") >= least) & F.col("size").between(1, longest - 1)).groupBy(
-        F.floor(cell / BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(cell % BITMAP_BITS).alias("cells"))
-    for part, found in maps.toLocalIterator():
+        F.floor(cell / BITMAP_BITS).alias("part")).agg(
+        F.bitmap_construct_agg(cell % BITMAP_BITS).alias("cells"), F.max("since").alias("since"))
+    last = 0
+    for part, found, since in maps.toLocalIterator():
         at = np.flatnonzero(np.unpackbits(np.frombuffer(found, np.uint8), bitorder="little")) + part * BITMAP_BITS
         cells[at[cells[at] <= 1]] = step + 1
+        last = max(last, since + 1, int(cells[at].max()))
+    return last
 
 
-def count_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 3, filter_bits: int = 25) -> DataFrame:
+def count_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 2, filter_bits: int = 25) -> DataFrame:
     """``lang, phrase, size, n`` of every phrase with ``least`` occurrences; size 0 counts all words of a language.
 
     Dynamic itemset counting: the corpus is dealt into ``shards`` that are scanned in turn,
@@ -266,8 +273,8 @@ def count_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: in
     dealt = spark.read.schema("lang string, text string, shard int").parquet(folder)
     size = 1 << min(filter_bits, max(12, ((seen.get["letters"] or 0) // 16).bit_length()))
     cells = _may_be_common(dealt, size, least, longest)
-    step, open_, done = 0, None, []
-    while step < shards or cells.max() + longest - 2 > step - shards + 1:
+    step, last, open_, done = 0, 0, None, []
+    while step < shards or last > step - shards + 1:
         step += 1
         known = spark.sparkContext.broadcast(cells)
         counts = _scan(dealt.filter(F.col("shard") == (step - 1) % shards), known, step, shards, longest)
@@ -276,7 +283,7 @@ def count_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: in
         counts = stored(counts.groupBy("lang", "phrase", "size", "mark", "since").agg(F.sum("n").alias("n")).select(
             "lang", "phrase", "size", "mark", "since", "n"), "phrase-counts")
         known.destroy()
-        _note_common(counts, cells, step, least, longest)
+        last = max(last, _note_common(counts, cells, step, least, longest))
         complete = F.col("since") <= step - shards + 1
         done.append(counts.filter(complete & ((F.col("n") >= least) | (F.col("size") == 0))))
         open_ = counts.filter(~complete)
@@ -284,7 +291,7 @@ def count_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: in
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, most: int = 2000, absorbed: int = 80,
-                 shards: int = 3, filter_bits: int = 25) -> DataFrame:
+                 shards: int = 2, filter_bits: int = 25) -> DataFrame:
     """The ``most`` strongest phrases of each language in ``lang, text``.
 
     Texts are lower-cased (A-Z), cut into pieces at punctuation and line ends, and pieces into words
