@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lutetia.llm import fingerprints, language, mixing, nearest, packing, phrases, quality, simhash, token_files, urls
+from lutetia.llm import fingerprints, language, main_text, mixing, nearest, packing, phrases, quality, simhash, token_files, urls
 from lutetia.llm.storage import read_table
 
 URL_RULES = {
@@ -85,3 +85,9 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def rank_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of each language."""
     return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length."""
+    found = main_text.extract_main_text(read_table(spark, folder, "pages"), main_text.train_page_model(spark))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
