@@ -1,13 +1,13 @@
 """Threshold alert rules evaluated each minute, with pending and firing states.
 
-At each whole minute ``t`` a rule looks at events in ``(t - w, t]``. Shifting event
-times back by one microsecond turns that right-closed window into Spark's
-half-open ``window``, whose end is ``t``. Minutes without events are false. A
-rule turns pending at the first true minute of a run, fires once still true
-``h`` later and resolves at the next false minute.
-
-The per-minute series is bounded by the time span (one row per rule and minute),
-not by the number of events; the run detection windows are per rule.
+At each whole minute ``t`` a rule looks at events in ``(t - w, t]``. Events are added
+up once, into one row of totals per minute; every rule reads its window from those
+rows. Minutes without events are false. A rule turns pending at the first true minute
+of a run, fires once still true ``h`` later and resolves at the next false minute.
+
+A stream keeps the same totals: each micro-batch stores the totals of its new lines, and
+the totals of all batches add up to those of the whole log, whatever the order in which
+lines arrive. There is one row per minute, whatever the number of events.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lutetia.sources import files
-from lutetia.streaming.events import is_http
+from lutetia.streaming.events import EVENT_COLUMNS, is_http, typed_events
+from lutetia.streaming.ingest import each_batch, new_lines, stored_lines
 from lutetia.streaming.metrics import SERIES_BOUNDS, quantile_from_buckets
 
 
@@ -38,72 +39,73 @@ RULES = [
 HOLD = {r.name: r.hold_minutes for r in RULES}
 
 
-def _closed_window(minutes: int) -> Column:
-    shifted = F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")
-    return F.window(shifted, f"{minutes} minutes", "1 minute")
+SERIES = {
+    "http": is_http,
+    "model": lambda: F.col("event") == "prediction_completed",
+    "summary": lambda: (F.col("event") == "external_call") & (F.col("service") == "summary"),
+}
+COMPONENTS = ["api", "database"]
 
 
-def _p95(series: str, minutes: int, events: DataFrame) -> DataFrame:
-    bounds = SERIES_BOUNDS[series]
-    agg = events.groupBy(_closed_window(minutes).alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("duration_s") <= b).alias(f"_c{i}")
-                                        for i, b in enumerate(bounds)])
-    cum = F.array(*[F.col(f"_c{i}").cast("long") for i in range(len(bounds))])
-    return agg.select(F.col("w.end").alias("t"), quantile_from_buckets(cum, F.col("n"), bounds, 0.95).alias("v"))
+def minute_totals(events: DataFrame) -> DataFrame:
+    """One row for each minute ``t`` with events in ``(t - 1 minute, t]``: all that the rules need to know of them."""
+    counts = {
+        "http_all": is_http(),
+        "http_bad": is_http() & (F.col("status_code") >= 500),
+        "model_bad": SERIES["model"]() & (F.col("outcome") == "error"),
+        "summary_bad": SERIES["summary"]() & ~F.coalesce(F.col("outcome") == "ok", F.lit(False)),
+    }
+    for name, chosen in SERIES.items():
+        counts[f"{name}_timed"] = chosen() & F.col("duration_s").isNotNull()
+        counts |= {f"{name}_within_{i}": chosen() & (F.col("duration_s") <= bound) for i, bound in enumerate(SERIES_BOUNDS[name])}
+    health = [F.max(F.when((F.col("event") == "health_sample") & F.col("value").isNotNull() & (F.col("component") == component),
+                           F.struct("ts", "value"))).alias(f"{component}_health") for component in COMPONENTS]
+    minute = F.timestamp_seconds(F.ceil(F.unix_micros("ts") / 60_000_000) * 60)
+    return events.groupBy(minute.alias("t")).agg(
+        F.max("ts").alias("latest"), *health, *[F.count_if(chosen).alias(name) for name, chosen in counts.items()])
+
+
+def add_totals(parts: DataFrame) -> DataFrame:
+    """Totals of several parts of a log as totals of the whole log."""
+    kept = ["latest", *[f"{component}_health" for component in COMPONENTS]]
+    return parts.groupBy("t").agg(*[F.max(c).alias(c) for c in kept],
+                                  *[F.sum(c).alias(c) for c in parts.columns if c not in ("t", "batch", *kept)])
 
 
-def minute_conditions(spark: SparkSession, events: DataFrame) -> DataFrame:
+def minute_conditions(totals: DataFrame) -> DataFrame:
     """rule, t and whether the rule's condition holds at minute t, for every minute of the span."""
-    span = events.agg(F.min("ts").alias("a"), F.max("ts").alias("b"))
-    minutes = span.select(F.explode(F.sequence(
-        F.timestamp_seconds(F.ceil(F.unix_seconds("a") / 60) * 60),
-        F.timestamp_seconds(F.floor(F.unix_seconds("b") / 60) * 60),
-        F.expr("INTERVAL 1 MINUTE"))).alias("t"))
-
-    http = events.where(is_http())
-    http_rate = http.groupBy(_closed_window(5).alias("w")).agg(
-        F.count_if(F.col("status_code") >= 500).alias("e"), F.count(F.lit(1)).alias("n")).select(
-        F.col("w.end").alias("t"), (F.col("e") > 0.05 * F.greatest(F.col("n"), F.lit(1))).alias("flag"))
-    pred_err = events.where((F.col("event") == "prediction_completed") & (F.col("outcome") == "error"))
-    summary = events.where((F.col("event") == "external_call") & (F.col("service") == "summary"))
-    summary_err = summary.where(~F.coalesce(F.col("outcome") == "ok", F.lit(False)))
-
-    def counted(df: DataFrame, minutes: int, at_least: int) -> DataFrame:
-        return df.groupBy(_closed_window(minutes).alias("w")).agg(F.count(F.lit(1)).alias("n")).select(
-            F.col("w.end").alias("t"), (F.col("n") >= at_least).alias("flag"))
-
-    def over(df: DataFrame, limit: float) -> DataFrame:
-        return df.select("t", (F.col("v") > limit).alias("flag"))
-
-    sources = {
-        "http_5xx": http_rate,
-        "http_p95": over(_p95("http", 5, http.where(F.col("duration_s").isNotNull())), 2.0),
-        "model_errors": counted(pred_err, 10, 3),
-        "summary_errors": counted(summary_err, 10, 3),
-        "model_p95": over(_p95("model", 10, events.where((F.col("event") == "prediction_completed")
-                                                         & F.col("duration_s").isNotNull())), 2.0),
-        "summary_p95": over(_p95("summary", 10, summary.where(F.col("duration_s").isNotNull())), 20.0),
+    span = totals.agg(F.min("t").alias("a"), F.date_trunc("minute", F.max("latest")).alias("b")).where("a <= b")
+    minutes = span.select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MINUTE"))).alias("t"))
+    series = minutes.join(totals, "t", "left").withColumn("_minute", F.unix_seconds("t"))
+    width = {r.name: r.window_minutes for r in RULES}
+    needs = {"http": "http_p95", "model": "model_p95", "summary": "summary_p95"}
+    so_far = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, 0)
+
+    def recent(minutes: int) -> WindowSpec:
+        return Window.orderBy("_minute").rowsBetween(1 - minutes, 0)
+
+    counts = [c for c in totals.columns if c.startswith(tuple(needs)) and not c.endswith("_health")]
+    sums = [F.coalesce(F.sum(c).over(recent(width[needs[c.split("_")[0]]])), F.lit(0)).alias(c) for c in counts]
+    series = series.select("t", *sums, *[F.last(f"{c}_health", ignorenulls=True).over(so_far).alias(c) for c in COMPONENTS])
+    for name in needs:
+        steps = F.array(*[f"{name}_within_{i}" for i in range(len(SERIES_BOUNDS[name]))])
+        series = series.withColumn(f"{name}_steps", steps)
+
+    def p95(name: str) -> Column:
+        return quantile_from_buckets(F.col(f"{name}_steps"), F.col(f"{name}_timed"), SERIES_BOUNDS[name], 0.95)
+
+    holds = {
+        "api_down": F.col("api.value") == 0,
+        "database_down": F.col("database.value") == 0,
+        "http_5xx": F.col("http_bad") > 0.05 * F.greatest("http_all", F.lit(1)),
+        "http_p95": p95("http") > 2.0,
+        "model_errors": F.col("model_bad") >= 3,
+        "summary_errors": F.col("summary_bad") >= 3,
+        "model_p95": p95("model") > 2.0,
+        "summary_p95": p95("summary") > 20.0,
     }
-    flags = None
-    for name, df in sources.items():
-        part = df.select(F.lit(name).alias("rule"), "t", "flag")
-        flags = part if flags is None else flags.unionByName(part)
-
-    health = events.where((F.col("event") == "health_sample") & F.col("value").isNotNull()
-                          & F.col("component").isin("api", "database")).select(
-        F.when(F.col("component") == "api", F.lit("api_down")).otherwise(F.lit("database_down")).alias("rule"),
-        F.timestamp_seconds(F.ceil(F.unix_micros("ts") / 60_000_000) * 60).alias("t"),
-        F.struct("ts", "value").alias("s"))
-    last_per_minute = health.groupBy("rule", "t").agg(F.max("s").alias("s"))
-    rules = [r.name for r in RULES]
-    grid = minutes.crossJoin(F.broadcast(spark.createDataFrame([(r,) for r in rules], "rule string")))
-    filled = grid.join(last_per_minute, ["rule", "t"], "left").withColumn(
-        "_last", F.last("s", ignorenulls=True).over(Window.partitionBy("rule").orderBy("t")
-                                                     .rowsBetween(Window.unboundedPreceding, 0)))
-    down = filled.select("rule", "t", F.coalesce(F.col("_last.value") == 0, F.lit(False)).alias("_down"))
-    return down.join(flags, ["rule", "t"], "left").select(
-        "rule", "t", F.when(F.col("rule").isin("api_down", "database_down"), F.col("_down"))
-        .otherwise(F.coalesce("flag", F.lit(False))).alias("flag"))
+    flags = series.select("t", *[F.coalesce(flag, F.lit(False)).alias(rule) for rule, flag in holds.items()])
+    return flags.unpivot("t", list(holds), "rule", "flag").select("rule", "t", "flag")
 
 
 def firing_episodes(conditions: DataFrame) -> DataFrame:
@@ -125,8 +127,9 @@ def firing_episodes(conditions: DataFrame) -> DataFrame:
     ).orderBy("rule", "fired_at")
 
 
-def evaluate_alerts(spark: SparkSession, events: DataFrame) -> DataFrame:
-    return firing_episodes(minute_conditions(spark, events))
+def evaluate_alerts(events: DataFrame) -> DataFrame:
+    """Every firing episode of a batch of events."""
+    return firing_episodes(minute_conditions(minute_totals(events)))
 
 
 def announce_changes(spark: SparkSession, episodes: DataFrame, folder: str) -> DataFrame:
@@ -148,3 +151,27 @@ def announce_changes(spark: SparkSession, episodes: DataFrame, folder: str) -> D
     target = f"{folder}/{uuid.uuid4().hex}"
     changes.select("rule", "change", "at").write.parquet(target)
     return spark.read.parquet(target)
+
+
+def follow_alerts(spark: SparkSession, log: str, out: str) -> DataFrame:
+    """Add the lines of the log table that are new since the last run, and return every firing episode so far.
+
+    ``out`` keeps what outlives a restart: the stream's position, the lines already counted, the totals of
+    each batch, and the changes already announced. A batch that runs again replaces its own totals. Each batch
+    announces its new firings and resolutions below ``out``/changes, also those that late lines bring about.
+    """
+    lines, totals = f"{out}/lines", f"{out}/minutes"
+
+    def episodes() -> DataFrame:
+        return firing_episodes(minute_conditions(add_totals(spark.read.parquet(totals))))
+
+    def keep(batch: DataFrame, number: int) -> None:
+        fresh = typed_events(new_lines(batch, stored_lines(batch, lines, number)), "mark", "event_day")
+        (fresh.select("mark", "event_day", *EVENT_COLUMNS)
+         .write.mode("overwrite").partitionBy("event_day").parquet(f"{lines}/batch={number}"))
+        kept = spark.read.schema(fresh.select("mark", *EVENT_COLUMNS).schema).parquet(f"{lines}/batch={number}")
+        minute_totals(kept).coalesce(1).write.mode("overwrite").parquet(f"{totals}/batch={number}")
+        announce_changes(spark, episodes(), f"{out}/changes")
+
+    each_batch(spark, log, f"{out}/_checkpoint", keep)
+    return episodes()

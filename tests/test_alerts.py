@@ -1,7 +1,9 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lutetia.operators import accounts
-from lutetia.streaming import alerts
+from lutetia.streaming import alerts, events
 
 START = dt.datetime(2025, 9, 1, 12, 0)
 
@@ -40,3 +42,20 @@ def test_positions_of_a_busy_user(spark):
     for user in (1, 2, 3, None):
         own = sorted((r for r in rows if r[1] == user), key=lambda r: (r[2], r[0]), reverse=True)
         assert [found[r[0]] for r in own] == list(range(1, len(own) + 1))
+
+
+def test_a_stream_with_late_lines_and_restarts_gives_the_batch_episodes(spark, data_root, tmp_path):
+    log = spark.read.parquet(f"{data_root}/app_log.parquet")
+    wanted = [tuple(r) for r in alerts.evaluate_alerts(events.events_of(log)).collect()]
+    assert wanted
+    folder, state = f"{tmp_path}/log", f"{tmp_path}/state"
+    # Each part holds lines of all days, so most lines of the later parts are late; one part comes twice.
+    for part in (0, 1, 1):
+        log.where(F.col("log_id") % 2 == part).coalesce(1).write.mode("append").parquet(folder)
+        found = alerts.follow_alerts(spark, folder, state)
+    assert [tuple(r) for r in found.collect()] == wanted
+    changes = spark.read.parquet(f"{state}/changes/*")
+    before = changes.count()
+    assert changes.distinct().count() == before
+    assert [tuple(r) for r in alerts.follow_alerts(spark, folder, state).collect()] == wanted
+    assert spark.read.parquet(f"{state}/changes/*").count() == before
