@@ -39,7 +39,7 @@ def registrations(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     accounts = named.crossJoin(F.broadcast(top)).select(
         (F.col("top") + 1 + F.col("at.request_id")).alias("user_id"), "email", trimmed_name("first_name").alias("first_name"),
         trimmed_name("last_name").alias("last_name"), F.lit("user").alias("role"), F.lit(True).alias("is_active"),
-        created.alias("created_at"), created.alias("updated_at"))
+        created.alias("created_at"), created.alias("updated_at"), "at")
     outcome = asked.join(first.select("at", F.lit(True).alias("first")), "at", "left").select(
         "at", "action", F.when(F.col("first"), F.lit(None)).when(F.col("email").rlike(EMAIL), F.lit("email in use"))
         .otherwise(F.lit("invalid email")).alias("refused"))
@@ -48,8 +48,8 @@ def registrations(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
 
 def role_requests(users: DataFrame, accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """Role changes with their target, new role, whether the actor began as admin, and any fixed reason to refuse."""
-    existing = users.select("user_id", "email", "role", F.lit(None).cast("timestamp").alias("since"))
-    everyone = existing.unionByName(accounts.select("user_id", "email", "role", F.col("created_at").alias("since")))
+    existing = users.select("user_id", "email", "role", F.lit(None).cast("struct<requested_at:timestamp,request_id:bigint>").alias("since"))
+    everyone = existing.unionByName(accounts.select("user_id", "email", "role", F.col("at").alias("since")))
     begins = users.select(F.col("user_id").alias("actor_id"),
                           (F.col("is_active") & F.col("role").isin(ADMIN_ROLES)).alias("admin0"),
                           F.col("is_active").alias("active"))
@@ -59,7 +59,7 @@ def role_requests(users: DataFrame, accounts: DataFrame, requests: DataFrame) ->
                          "old_role", F.col("role").alias("new_role"), (F.col("actor_id") == F.col("target_user_id")).alias("self"))
     by_email = requests.where("action = 'promote_by_email'").join(
         everyone.select("email", "user_id", F.col("role").alias("old_role"), "since"), "email", "left")
-    late = F.coalesce(F.col("since") > F.col("at.requested_at"), F.lit(False))
+    late = F.coalesce(F.col("since") > F.col("at"), F.lit(False))
     by_email = by_email.select("at", "action", "actor_id", F.when(~late, F.col("user_id")).alias("user_id"), "old_role",
                                F.lit("admin").alias("new_role"), F.lit(False).alias("self"))
     reason = (F.when(F.col("user_id").isNull(), "unknown user").when(F.col("self"), "own role")
@@ -122,7 +122,7 @@ def apply_account_changes(users: DataFrame, requests: DataFrame) -> tuple[DataFr
     def newest(change: str, old: str) -> Column:
         return F.when(F.col(change).isNotNull(), F.col(f"{change}.value")).otherwise(F.col(old)).alias(old)
 
-    changed = users.unionByName(accounts).join(profile, "user_id", "left").join(granted, "user_id", "left").select(
+    changed = users.unionByName(accounts.drop("at")).join(profile, "user_id", "left").join(granted, "user_id", "left").select(
         "user_id", "email", newest("first", "first_name"), newest("last", "last_name"),
         F.coalesce("grant.new_role", "role").alias("role"), "is_active", "created_at",
         F.coalesce(F.greatest("edited", "grant.at")["requested_at"], "updated_at").alias("updated_at"))

@@ -37,6 +37,14 @@ def recent_activity_job(spark: SparkSession, root: str) -> DataFrame:
     return accounts.recent_activity(_t(spark, root, "prediction_log"), _t(spark, root, "app_users"))
 
 
+def recent_addresses_job(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.recent_addresses(_t(spark, root, "address_log"), _t(spark, root, "app_users"))
+
+
+def user_address_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.user_address_history(_t(spark, root, "address_log"))
+
+
 def user_history_job(spark: SparkSession, root: str) -> DataFrame:
     return accounts.user_history(_t(spark, root, "prediction_log"))
 
@@ -52,10 +60,14 @@ def user_data_export_job(spark: SparkSession, root: str) -> DataFrame:
 
 def purge_personal_data_job(spark: SparkSession, root: str, now: dt.datetime = PURGE_NOW, days: int = 365,
                             dry_run: bool = False) -> DataFrame:
+    """Print the oldest expired rows of both histories; unless it is a dry run, write their next versions without them."""
     tables = {"prediction_log": _t(spark, root, "prediction_log"), "address_log": _t(spark, root, "address_log")}
     report = accounts.retention_report(tables, now, days, dry_run)
+    cutoff = accounts.cutoff_of(now, days)
+    for name, df in tables.items():
+        print(f"{name}, oldest expired rows:")
+        accounts.retention_preview(df, cutoff).show(truncate=False)
     if not dry_run:
-        cutoff = accounts.cutoff_of(now, days)
         for name, df in tables.items():
             accounts.apply_retention(df, cutoff).write.parquet(new_work_path(spark, f"{name}-retained"))
     return report

@@ -26,12 +26,17 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def layer(spark: SparkSession, name: str, rows: DataFrame, year: str | None = None, **before: Observation) -> DataFrame:
-    """Write a layer and ``<layer>-report.json`` with the rows counted ``before`` and kept; returns the stored rows."""
+    """Write a layer and ``<layer>-report.json``; returns the stored rows.
+
+    The report has the rows counted after each step ``before``, those kept, and how many each step dropped.
+    """
     path = new_work_path(spark, name)
     rows, kept = counted(rows)
     stored = sinks.write_layer(rows, path, year)
     report = {step: seen.get["rows"] for step, seen in {**before, "kept": kept}.items()}
-    files.write_text(spark, f"{path}-report.json", json.dumps(report))
+    steps = list(report)
+    dropped = {step: report[last] - report[step] for last, step in zip(steps, steps[1:])}
+    files.write_text(spark, f"{path}-report.json", json.dumps({**report, "dropped": dropped}))
     return stored
 
 
@@ -57,8 +62,10 @@ def master(spark: SparkSession, cards: DataFrame) -> DataFrame:
 
 
 def golden(spark: SparkSession, cards: DataFrame) -> DataFrame:
+    """Listings with a postcode and all measures; the report tells how many lack the one or the other."""
     rows, read = counted(master(spark, cards))
-    return layer(spark, "golden-listings", listings.build_golden(rows), read=read)
+    located, with_postcode = counted(listings.resolve_postcodes(listings.backfill_from_text(rows)))
+    return layer(spark, "golden-listings", listings.with_all_measures(located), read=read, with_postcode=with_postcode)
 
 
 def published(spark: SparkSession, cards: DataFrame) -> DataFrame:

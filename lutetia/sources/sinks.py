@@ -77,10 +77,13 @@ def append_listings(listings: DataFrame, url: str, table: str = "listings") -> N
 
 
 def listings_per_source(spark: SparkSession, url: str, table: str = "listings", partitions: int = 4) -> DataFrame:
-    """Run the per-site count in the database and read the result back in parallel partitions."""
+    """Run the per-site count in the database and read the result back in parallel partitions.
+
+    A site's smallest card id, modulo ``partitions``, says which of them reads it.
+    """
     site = 'CAST("source" AS VARCHAR(128))'
-    query = f'(SELECT {site} AS source, COUNT(*) AS listings, MIN("card_id") AS lo FROM {table} GROUP BY {site}) c'
+    query = f'(SELECT {site} AS source, COUNT(*) AS listings, MOD(MIN("card_id"), {partitions}) AS part FROM {table} GROUP BY {site}) c'
     read = (spark.read.format("jdbc").option("url", url).option("driver", DERBY_DRIVER).option("dbtable", query)
-            .option("partitionColumn", "lo").option("lowerBound", 0).option("upperBound", 1 << 40)
+            .option("partitionColumn", "part").option("lowerBound", 0).option("upperBound", partitions)
             .option("numPartitions", partitions).load())
     return read.select(F.col("SOURCE").alias("source"), F.col("LISTINGS").cast("long").alias("listings"))
