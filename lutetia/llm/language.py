@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from lutetia.llm.sampling import bounded_sample
 
 UNDETERMINED = "und"
-LETTERS = regex.compile(r"\p{L}+")
+# Longer runs of letters, as in scripts without spaces, are several words.
+LETTERS = regex.compile(r"\p{L}{1,40}")
 BUCKETS = 1 << 16
 MEMO_WORDS = 400_000
 BATCH_WORDS = 1_000_000
@@ -33,7 +34,7 @@ def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
 
     The word is closed by ``^`` and ``$``, so n-grams at its ends are its short affixes.
     """
-    w = f"^{word[:40]}$"
+    w = f"^{word}$"
     names = {w[i:i + 2] for i in range(len(w) - 1)} | {w[i:i + 3] for i in range(len(w) - 2)} | {w[:5], w[-5:]}
     found = sorted(map(_bucket, names))
     return found + ([BUCKETS + lexicon[word]] if word in lexicon else [])

@@ -46,7 +46,7 @@ def text_features(text: str | None) -> list[int]:
     runs = sum(map(eq, tokens, tokens[1:]))
     capitals = sum(map(str.isupper, tokens))
     found = {zlib.crc32(w.encode()) % BUCKETS for w in distinct}
-    found |= {_amount(run[:8], count) for run, count in Counter(SYMBOLS.findall(text)).items()}
+    found |= {_amount(run, count) for run, count in Counter(SYMBOLS.findall(text)).items()}
     found |= {_amount("repeats", runs), _amount("capitals", capitals), _amount("words", len(words)),
               _level("repeats", runs / n), _level("capitals", capitals / n),
               _level("distinct", len(distinct) / max(len(words), 1)),

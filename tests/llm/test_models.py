@@ -54,3 +54,11 @@ def test_grades_of_held_out_documents(spark, tables):
     assert quality.rate_documents(spark, odd, model).count() == 3
     assert quality.keep_good(spark, odd, model).columns == odd.columns
     quality.train_quality_model(docs, labels.limit(0))
+
+
+def test_long_runs_count_to_their_end():
+    run = "a" * 40 + "straße" * 30
+    words = language.LETTERS.findall(run)
+    assert "".join(words) == run and max(map(len, words)) == 40
+    assert language.word_features(words[1], {}) != language.word_features(words[0], {})
+    assert quality.text_features("so !!!!!!!!?") != quality.text_features("so !!!!!!!!%")
