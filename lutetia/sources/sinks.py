@@ -56,6 +56,11 @@ def write_layer(table: DataFrame, path: str, year: str | None = None) -> DataFra
     """Write a cleaned table, in folders by ``year`` if given, and return the stored rows."""
     writer = table.write.partitionBy(year) if year else table.write
     writer.parquet(path)
+    return read_layer(table, path)
+
+
+def read_layer(table: DataFrame, path: str) -> DataFrame:
+    """The stored rows of a layer that was written with the columns of ``table``."""
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
 
 

@@ -135,3 +135,15 @@ def test_an_unseen_district_encodes_as_zeros(spark):
 def test_number_before_a_unit(spark, text, unit, number, expected):
     row = spark.createDataFrame([(text,)], "t string").select(listings.number_before(F.col("t"), unit, number)).first()
     assert (row[0] and row[0].strip()) == expected
+
+
+def test_a_layer_is_made_once_for_the_same_files(spark, data_root, tmp_path):
+    raw = spark.read.parquet(f"{data_root}/dvf_raw.parquet")
+    raw.limit(300).write.parquet(f"{tmp_path}/dvf_raw.parquet")
+    first, again = inputs.sales_of(spark, str(tmp_path)), inputs.sales_of(spark, str(tmp_path))
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles()) and again.columns == SALES_COLUMNS
+    raw.limit(400).write.mode("append").parquet(f"{tmp_path}/dvf_raw.parquet")
+    grown = inputs.sales_of(spark, str(tmp_path))
+    assert not set(first.inputFiles()) & set(grown.inputFiles()) and grown.count() >= first.count()
+    published = [inputs.listings_of(spark, data_root) for _ in range(2)]
+    assert published[0].inputFiles() == published[1].inputFiles()
