@@ -17,8 +17,7 @@ CELL = frozenset("td th table caption button object template".split())
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 NAME_PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
-MARKS = re.compile(r"[.,;:!?]")
-SOLID = re.compile(r"\S")
+MARKS = ".,;:!?"
 NAMED = ("class", "id", "role")
 
 
@@ -46,6 +45,10 @@ class PageTree(HTMLParser):
             self._pop()
         self.last[0] = len(self.names)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed."""
+        return j
+
     def _pop(self) -> str:
         tag, up = self.open.pop()
         self.count[tag] -= 1
@@ -91,7 +94,7 @@ class PageTree(HTMLParser):
             self.depth.append(self.depth[up] + 1)
             for column in (self.letters, self.linked, self.stops, self.fields, self.children):
                 column.append(0)
-            self.labels.append(any(key == self.marked for key, _ in attrs))
+            self.labels.append(self.marked is not None and any(key == self.marked for key, _ in attrs))
             self.last.append(0)
         self.open.append((tag, up))
         self.count[tag] = self.count.get(tag, 0) + 1
@@ -116,10 +119,10 @@ class PageTree(HTMLParser):
         if self.silent:
             return
         self.pieces.append((self.at, data))
-        letters = len(SOLID.findall(data))
+        letters = sum(map(len, data.split()))
         if letters:
             self.letters[self.at] += letters
-            self.stops[self.at] += len(MARKS.findall(data))
+            self.stops[self.at] += sum(map(data.count, MARKS))
             if self.count.get("a"):
                 self.linked[self.at] += letters
 
