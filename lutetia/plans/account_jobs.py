@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lutetia.operators import account_changes, accounts, geo, ml
+from lutetia.plans.inputs import history_of
 from lutetia.session import new_work_path
+from lutetia.sources import histories
 from lutetia.sources.tables import read_table
 
 UTC = dt.UTC
@@ -28,6 +31,20 @@ def write_versions(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[st
     return paths
 
 
+def keep_in_history(spark: SparkSession, root: str, name: str, kept: Callable[[DataFrame], DataFrame]) -> str:
+    """Write the next version of a history with the rows that ``kept`` leaves; returns the path that ``histories.load`` takes."""
+    path = new_work_path(spark, f"{name}-next")
+    histories.save(spark, histories.keep(spark, history_of(spark, root, name), kept, path), f"{path}.json")
+    return f"{path}.json"
+
+
+def add_to_history(spark: SparkSession, root: str, name: str, rows: DataFrame) -> str:
+    """Write the next version of a history with more rows; returns the path that ``histories.load`` takes."""
+    path = new_work_path(spark, f"{name}-next")
+    histories.save(spark, histories.append(history_of(spark, root, name), rows, path), f"{path}.json")
+    return f"{path}.json"
+
+
 def usage_overview_job(spark: SparkSession, root: str) -> DataFrame:
     return accounts.usage_overview(_t(spark, root, "app_users"), _t(spark, root, "prediction_log"),
                                    _t(spark, root, "address_log"))
@@ -68,8 +85,8 @@ def purge_personal_data_job(spark: SparkSession, root: str, now: dt.datetime = P
         print(f"{name}, oldest expired rows:")
         accounts.retention_preview(df, cutoff).show(truncate=False)
     if not dry_run:
-        for name, df in tables.items():
-            accounts.apply_retention(df, cutoff).write.parquet(new_work_path(spark, f"{name}-retained"))
+        for name in tables:
+            keep_in_history(spark, root, name, lambda rows: accounts.apply_retention(rows, cutoff))
     return report
 
 
@@ -79,9 +96,10 @@ def retention_preview_job(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_history_items_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the next version of both histories; requests that match no row are reported as not deleted."""
-    report, predictions, addresses = accounts.delete_history_items(
+    report, removed = accounts.delete_history_items(
         _t(spark, root, "prediction_log"), _t(spark, root, "address_log"), _t(spark, root, "account_requests"))
-    write_versions(spark, {"prediction_log": predictions, "address_log": addresses})
+    for name, action in [("prediction_log", "delete_prediction"), ("address_log", "delete_address")]:
+        keep_in_history(spark, root, name, lambda rows: accounts.without_items(rows, removed, action))
     return report
 
 
@@ -89,17 +107,17 @@ def erase_accounts_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the next version of both histories, then of the accounts, without the erased users."""
     users = _t(spark, root, "app_users")
     report, erased = accounts.erase_accounts(users, _t(spark, root, "account_requests"))
-    users, predictions, addresses = accounts.cascade_erase(
-        users, _t(spark, root, "prediction_log"), _t(spark, root, "address_log"), erased)
-    write_versions(spark, {"prediction_log": predictions, "address_log": addresses, "app_users": users})
+    for name in ["prediction_log", "address_log"]:
+        keep_in_history(spark, root, name, lambda rows: accounts.without_users(rows, erased))
+    write_versions(spark, {"app_users": accounts.without_users(users, erased)})
     return report
 
 
 def record_address_lookups_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the address history with the new rows appended; returns the new rows."""
+    """Add the new rows to the address history, in files of their own; returns the new rows."""
     lookups, history = _t(spark, root, "address_lookups"), _t(spark, root, "address_log")
     rows = accounts.record_address_lookups(geo.resolve_addresses(lookups), lookups, _t(spark, root, "app_users"), history)
-    write_versions(spark, {"address_log": history.unionByName(rows.select(history.columns))})
+    add_to_history(spark, root, "address_log", rows)
     return rows
 
 

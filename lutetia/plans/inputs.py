@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lutetia.operators import listings
 from lutetia.operators.sales import clean_sales
 from lutetia.session import new_work_path, shared_dir
-from lutetia.sources import files, sinks
+from lutetia.sources import files, histories, sinks
 from lutetia.sources.listing_pages import extract_cards
 from lutetia.sources.tables import read_table
 
@@ -76,6 +76,16 @@ def sales_of(spark: SparkSession, root: str) -> DataFrame:
     return layer(spark, "sales", clean_sales(raw), "sale_year", [raw])
 
 
+def history_of(spark: SparkSession, root: str, name: str) -> histories.History:
+    """A history table of a data folder, split by day once for each state of its files."""
+    table = read_table(spark, root, name)
+    path = f"{shared_dir(spark)}/layers/{name}-{input_mark(table)}.json"
+    if not files.exists(spark, path):
+        history = histories.append(histories.History(table.schema, {}), table, new_work_path(spark, name))
+        histories.save(spark, history, path)
+    return histories.load(spark, path)
+
+
 def raw_listings_of(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listing_raw")
 

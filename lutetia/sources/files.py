@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of what lies directly in a folder."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().toString() for status in fs.listStatus(p)]
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, p = _fs(spark, src)
     _, q = _fs(spark, dst)

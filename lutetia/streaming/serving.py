@@ -39,8 +39,3 @@ def serve_requests(spark: SparkSession, log: str, out: str, model: PipelineModel
 
     each_batch(spark, log, f"{out}/_checkpoint", keep)
     return requests, recorded
-
-
-def extended_history(history: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The next version of the prediction history: its rows and the recorded ones, in its own columns and types."""
-    return history.unionByName(recorded.select([F.col(f.name).cast(f.dataType) for f in history.schema]))

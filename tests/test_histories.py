@@ -5,9 +5,9 @@ import json
 
 from lutetia.operators import accounts
 from lutetia.operators.account_changes import apply_account_changes
-from lutetia.plans import inputs
-from lutetia.sources import sinks
-from lutetia.streaming.serving import extended_history
+from lutetia.plans import account_jobs, inputs
+from lutetia.session import new_work_path
+from lutetia.sources import histories, sinks
 
 DAY = dt.datetime(2025, 3, 1, 9)
 ADDRESSES = "id long, user_id long, address string, latitude decimal(9,6), longitude decimal(9,6), created_at timestamp"
@@ -21,6 +21,14 @@ def addresses(spark):
     return spark.createDataFrame([(i, u, f"{i} rue de Lille", None, None, DAY + dt.timedelta(days=d)) for i, u, d in rows], ADDRESSES)
 
 
+def log_columns(spark):
+    return addresses(spark).columns
+
+
+def stored(spark, log):
+    return histories.append(histories.History(log.schema, {}), log, new_work_path(spark, "history"))
+
+
 def test_address_history_is_numbered_per_user_newest_first(spark):
     found = accounts.user_address_history(addresses(spark)).orderBy("user_id", "position").collect()
     assert [(r.user_id, r.position, r.id) for r in found] == [(7, 1, 3), (7, 2, 2), (7, 3, 1), (8, 1, 4), (99, 1, 5)]
@@ -50,9 +58,55 @@ def test_requests_of_one_instant_apply_in_order_of_their_ids(spark):
 
 
 def test_recorded_predictions_extend_the_history(spark):
-    history = spark.createDataFrame([(1, 7, 10)], "id long, user_id long, surface int")
-    recorded = spark.createDataFrame([(20, 2, 8, 1)], "surface long, id long, user_id long, batch int")
-    assert sorted(map(tuple, extended_history(history, recorded).collect())) == [(1, 7, 10), (2, 8, 20)]
+    history = stored(spark, spark.createDataFrame([(1, 7, 10, DAY)], "id long, user_id long, surface int, created_at timestamp"))
+    recorded = spark.createDataFrame([(20, 2, 8, 1, DAY)], "surface long, id long, user_id long, batch int, created_at timestamp")
+    longer = histories.append(history, recorded, new_work_path(spark, "more"))
+    found = histories.read(spark, longer).drop("created_at").collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 10), (2, 8, 20)]
+    assert histories.read(spark, history).count() == 1 and longer.days["2025-03-01"].folders[0] == history.days["2025-03-01"].folders[0]
+
+
+def test_a_deleted_row_rewrites_only_its_day(spark):
+    log = addresses(spark).union(spark.createDataFrame([(6, 7, "sans date", None, None, None)], ADDRESSES))
+    before = stored(spark, log)
+    assert {day: held.rows for day, held in before.days.items()} == {
+        "2025-03-01": 1, "2025-03-02": 1, "2025-03-31": 2, "2025-04-20": 1, "none": 1}
+    after = histories.keep(spark, before, lambda rows: rows.where("id not in (2, 4)"), new_work_path(spark, "next"))
+    assert sorted(r.id for r in histories.read(spark, after).collect()) == [1, 3, 5, 6]
+    assert {day for day in after.days if after.days[day] != before.days[day]} == {"2025-03-31"}
+    assert "2025-03-02" not in after.days and histories.read(spark, before).count() == 6
+
+
+def test_a_saved_version_is_read_back(spark):
+    history, path = stored(spark, addresses(spark)), new_work_path(spark, "version.json")
+    histories.save(spark, history, path)
+    assert histories.load(spark, path) == history
+    nothing = histories.keep(spark, history, lambda rows: rows.where("false"), new_work_path(spark, "none"))
+    assert nothing.days == {} and histories.read(spark, nothing).columns == log_columns(spark)
+
+
+def test_expired_rows_leave_and_rows_without_a_time_stay(spark):
+    log = addresses(spark).union(spark.createDataFrame([(6, 7, "sans date", None, None, None)], ADDRESSES))
+    assert sorted(r.id for r in accounts.apply_retention(log, DAY + dt.timedelta(days=30)).collect()) == [2, 3, 5, 6]
+
+
+def test_only_owners_delete_and_only_once(spark):
+    log = addresses(spark)
+    requests = spark.createDataFrame(
+        [(1, DAY, 8, "delete_address", 1), (2, DAY, 7, "delete_address", 1), (3, DAY, 7, "delete_address", 1),
+         (4, DAY, 7, "delete_prediction", 3), (5, DAY, 7, "delete_address", 77), (6, DAY, 7, "delete_user", 2)],
+        "request_id long, requested_at timestamp, actor_id long, action string, target_item_id long")
+    report, removed = accounts.delete_history_items(log, log, requests)
+    assert {r.request_id: r.deleted for r in report.collect()} == {1: False, 2: True, 3: False, 4: True, 5: False}
+    assert sorted(r.id for r in accounts.without_items(log, removed, "delete_address").collect()) == [2, 3, 4, 5]
+    assert sorted(r.id for r in accounts.without_items(log, removed, "delete_prediction").collect()) == [1, 2, 4, 5]
+
+
+def test_erased_users_leave_no_history(spark, data_root):
+    erased = spark.read.parquet(f"{data_root}/prediction_log.parquet").select("user_id").limit(3)
+    path = account_jobs.keep_in_history(spark, data_root, "prediction_log", lambda rows: accounts.without_users(rows, erased))
+    left = histories.read(spark, histories.load(spark, path))
+    assert left.count() > 0 and left.join(erased, "user_id").count() == 0
 
 
 def test_golden_report_tells_why_listings_were_dropped(spark, data_root):

@@ -111,8 +111,7 @@ def test_a_long_chain_of_deletions_settles(spark):
         "request_id long, requested_at timestamp, actor_id long, action string, target_user_id long")
     report, erased = accounts.erase_accounts(users, requests)
     assert [r["status"] for r in report.orderBy("request_id").collect()] == ["deleted", "forbidden"] * 5 + ["deleted"]
-    kept, history, _ = accounts.cascade_erase(users, users, users, erased)
-    assert sorted(r["user_id"] for r in kept.collect()) == [0, *range(2, 12, 2)] == sorted(r["user_id"] for r in history.collect())
+    assert sorted(r["user_id"] for r in accounts.without_users(users, erased).collect()) == [0, *range(2, 12, 2)]
 
 
 def test_an_unseen_district_encodes_as_zeros(spark):
