@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lutetia.functions.quantiles import exact_median
 from lutetia.operators import audit, listings, quality
 from lutetia.operators.ml import training_rows
-from lutetia.plans.inputs import golden_of, layer, raw_listings_of, sales_of
+from lutetia.plans.inputs import golden_of, layer, master_of, raw_listings_of, sales_of
 from lutetia.sources import feeds
 from lutetia.sources.tables import read_table
 
@@ -58,60 +58,52 @@ def check_constraints_job(spark: SparkSession, root: str) -> DataFrame:
                                    read_table(spark, root, "address_log"))
 
 
-def cleaning_funnel(raw: DataFrame) -> DataFrame:
-    """Rows left and dropped at each listing stage, then measures recovered from the text."""
-    typed = listings.classify_listings(listings.normalize_missing(raw))
-    master = listings.build_master(raw)
-    filled = listings.backfill_from_text(master)
-    postcode = listings.resolve_postcodes(filled)
-    golden = listings.build_golden(master)
-    final = listings.remove_listing_outliers(golden)
-    stages = [("source", raw), ("typed", typed), ("master", master), ("postcode", postcode), ("golden", golden),
-              ("final", final)]
-    counts = None
-    for pos, (name, df) in enumerate(stages, start=1):
-        c = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), F.lit(pos).alias("position"),
-                                                            "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    w = F.lag("rows").over(Window.orderBy("position"))
-    staged = counts.select("stage", F.col("position").cast("int"), F.col("rows").cast("long"),
-                           F.coalesce(w - F.col("rows"), F.lit(0)).cast("long").alias("dropped"))
-    recovered = master.alias("m").join(filled.alias("f"), "card_id").agg(*[
-        F.count_if(F.col(f"m.{c}").isNull() & F.col(f"f.{c}").isNotNull()).alias(c)
-        for c in ["price", "surface", "rooms", "unit_price"]])
-    rec = recovered.select(F.explode(F.array(*[
-        F.struct(F.lit(f"recovered_{c}").alias("stage"), F.lit(7 + i).alias("position"),
-                 F.col(c).cast("long").alias("rows"), F.lit(None).cast("long").alias("dropped"))
-        for i, c in enumerate(["price", "surface", "rooms", "unit_price"])])).alias("x")).select("x.*")
-    return staged.unionByName(rec.select("stage", F.col("position").cast("int"), "rows", "dropped")).orderBy("position")
+MEASURES = ["price", "surface", "rooms", "unit_price"]
+
+
+def cleaning_funnel(raw: DataFrame, master: DataFrame, golden: DataFrame) -> DataFrame:
+    """Rows left and dropped at each listing stage, then measures recovered from the text.
+
+    The master and the golden table are scanned once each: the stages between two tables are counted as
+    marks on the rows of the earlier one.
+    """
+    one = F.count(F.lit(1))
+    filled = listings.with_postcodes(listings.backfill_from_text(master.withColumn("given", F.struct(*MEASURES))))
+    recovered = [F.count_if(F.col(f"given.{c}").isNull() & F.col(c).isNotNull()).alias(f"recovered_{c}") for c in MEASURES]
+    counts = [raw.agg(one.alias("source")),
+              listings.classify_listings(listings.normalize_missing(raw)).agg(one.alias("typed")),
+              filled.agg(one.alias("master"), F.count("postcode").alias("postcode"), *recovered),
+              golden.agg(one.alias("golden"), F.count_if(~listings.breaks_any_rule()).alias("final"))]
+    row = counts[0].crossJoin(counts[1]).crossJoin(counts[2]).crossJoin(counts[3])
+    stages = ["source", "typed", "master", "postcode", "golden", "final"]
+    dropped = [F.lit(0)] + [F.col(last) - F.col(stage) for last, stage in zip(stages, stages[1:])]
+    lines = list(zip(stages, dropped)) + [(f"recovered_{c}", F.lit(None)) for c in MEASURES]
+    return row.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("stage"), F.lit(i).alias("position"), F.col(name).alias("rows"), lost.cast("long").alias("dropped"))
+        for i, (name, lost) in enumerate(lines, start=1)]))).orderBy("position")
 
 
 def cleaning_funnel_job(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning_funnel(raw_listings_of(spark, root))
+    return cleaning_funnel(raw_listings_of(spark, root), master_of(spark, root), golden_of(spark, root))
 
 
-def listing_quality_report(raw: DataFrame) -> DataFrame:
+def listing_quality_report(raw: DataFrame, master: DataFrame, golden: DataFrame) -> DataFrame:
     """Per site: rows at each stage, the published share and the published median unit price."""
-    master = listings.build_master(raw)
-    golden = listings.build_golden(master)
+    one, rows = F.count(F.lit(1)), ["master", "golden", "published"]
     published = listings.remove_listing_outliers(golden)
-
-    def per_source(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("source").agg(F.count(F.lit(1)).alias(name))
-
-    med = exact_median(published, ["source"], "unit_price", "median_unit_price").drop("n")
-    out = per_source(raw, "raw")
-    for df, name in [(master, "master"), (golden, "golden"), (published, "published")]:
-        out = out.join(per_source(df, name), "source", "left")
-    out = out.join(med, "source", "left")
+    out = raw.groupBy("source").agg(one.alias("raw"))
+    for counts in [master.groupBy("source").agg(one.alias("master")),
+                   golden.groupBy("source").agg(one.alias("golden"), F.count_if(~listings.breaks_any_rule()).alias("published")),
+                   exact_median(published, ["source"], "unit_price", "median_unit_price").drop("n")]:
+        out = out.join(counts, "source", "left")
     return out.select(
-        "source", "raw", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["master", "golden", "published"]],
+        "source", "raw", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in rows],
         (100.0 * F.coalesce("published", F.lit(0)) / F.col("raw")).alias("kept_pct"), "median_unit_price",
     ).orderBy("source")
 
 
 def listing_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return listing_quality_report(raw_listings_of(spark, root))
+    return listing_quality_report(raw_listings_of(spark, root), master_of(spark, root), golden_of(spark, root))
 
 
 def merge_listing_feeds_job(spark: SparkSession, root: str) -> DataFrame:

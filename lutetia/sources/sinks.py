@@ -23,8 +23,8 @@ def export_csv(ordered: DataFrame, path: str) -> str:
     return path
 
 
-# A sale's id is 52 bits of its content digest, then its place among sales that share them.
-ID_PLACES = 1 << 11
+# A sale's id is its year, 40 bits of its content digest, then its place among sales of the year that share them.
+DIGEST_BITS, PLACE_BITS = 40, 9
 
 
 def load_sales(clean: DataFrame, table_path: str, loaded_at) -> dict[str, int]:
@@ -32,21 +32,24 @@ def load_sales(clean: DataFrame, table_path: str, loaded_at) -> dict[str, int]:
 
     Whether a sale is already loaded is decided by its content digest, column ``mark``, within
     its year, so a rerun, also after a stop mid-way, appends nothing twice. Stored rows keep their ids.
+    Of the stored table only the years of the delivery are read, since ids of different years cannot meet.
     """
     spark = clean.sparkSession
     typed, rejected = type_sales(clean, loaded_at)
-    hash52 = F.conv(F.substring("mark", 1, 13), 16, 10).cast("long")
-    typed = typed.withColumn("hash52", hash52)
+    digest = F.conv(F.substring("mark", 1, DIGEST_BITS // 4), 16, 10).cast("long")
+    typed = typed.withColumn("slot", F.shiftleft(F.col("sale_year").cast("long"), DIGEST_BITS) + digest)
     if files.exists(spark, table_path):
-        present = spark.read.parquet(table_path)
+        years = [r["sale_year"] for r in typed.select("sale_year").distinct().collect()]
+        present = spark.read.schema("id long, mark string, sale_year int").parquet(table_path).where(F.col("sale_year").isin(years))
         typed = typed.join(present.select("sale_year", "mark"), ["sale_year", "mark"], "left_anti")
-        taken = present.groupBy(F.shiftright("id", 11).alias("hash52")).agg((F.max("id") % ID_PLACES + 1).alias("taken"))
-        typed = typed.join(taken, "hash52", "left")
+        taken = present.groupBy(F.shiftright("id", PLACE_BITS).alias("slot")).agg(
+            (F.max("id") % (1 << PLACE_BITS) + 1).alias("taken"))
+        typed = typed.join(taken, "slot", "left")
     else:
         typed = typed.withColumn("taken", F.lit(0).cast("long"))
-    place = F.row_number().over(Window.partitionBy("hash52").orderBy("mark")) - 1 + F.coalesce("taken", F.lit(0))
+    place = F.row_number().over(Window.partitionBy("slot").orderBy("mark")) - 1 + F.coalesce("taken", F.lit(0))
     loaded = Observation()
-    rows = typed.select((F.col("hash52") * ID_PLACES + place).alias("id"), *SALES_COLUMNS, "loaded_at", "mark")
+    rows = typed.select((F.shiftleft("slot", PLACE_BITS) + place).alias("id"), *SALES_COLUMNS, "loaded_at", "mark")
     (rows.observe(loaded, F.count(F.lit(1)).alias("rows"))
      .write.mode("append").partitionBy("sale_year").parquet(table_path))
     return {"loaded": loaded.get["rows"], "rejected": rejected.count()}

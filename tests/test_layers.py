@@ -11,7 +11,7 @@ from lutetia.operators.ml import _features
 from lutetia.operators.sales import SALES_COLUMNS
 from lutetia.plans import inputs
 from lutetia.session import new_work_path
-from lutetia.sources import sinks
+from lutetia.sources import files, sinks
 from lutetia.streaming import ingest
 
 LOADED = dt.datetime(2026, 1, 1, tzinfo=dt.UTC)
@@ -36,6 +36,18 @@ def test_loading_twice_adds_nothing_and_ids_stay(spark, sales):
     assert len(set(after.values())) == len(after) and ids.items() <= after.items()
 
 
+def test_loading_a_year_reads_no_other_year(spark, sales):
+    path = new_work_path(spark, "table")
+    sinks.load_sales(sales.filter("sale_year = 2023"), path, LOADED)
+    # A file that no reader of Parquet can open stands in for the other years.
+    files.write_text(spark, f"{path}/sale_year=2022/part-0.parquet", "not a table")
+    late = sales.filter("sale_year = 2023 or sale_year = 2024")
+    found = sinks.load_sales(late, path, LOADED)
+    assert found["loaded"] == sales.filter("sale_year = 2024 and sale_date is not null").count() > 0
+    with pytest.raises(Exception, match="2022"):
+        sinks.load_sales(sales.filter("sale_year = 2022"), path, LOADED)
+
+
 def test_sales_that_share_a_hash_are_both_loaded(spark, sales, monkeypatch):
     whole = sinks.type_sales
     alike = F.concat(F.lit("0" * 13), F.substring("mark", 14, 51))
