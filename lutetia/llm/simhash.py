@@ -179,8 +179,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     # Rows with a repeated doc_id can lie in different groups, so their fingerprints tell which of them lead.
     often = (groups.filter("doc_id = component_id").join(heads.filter("leads and rows > 1"), "doc_id", "left_semi")
              .select("doc_id", "fingerprint").distinct())
+    single = docs.join(once, "doc_id", "left_semi").unionByName(docs.filter("doc_id is null"))
+    if often.isEmpty():
+        return single
     repeated = docs.join(often.select("doc_id").distinct(), "doc_id", "left_semi").select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
         simhash_column(F.col("text"), shingle).alias("fingerprint"))
     leading = repeated.join(often, ["doc_id", "fingerprint"]).dropDuplicates(["doc_id"]).select("row.*")
-    return (docs.join(once, "doc_id", "left_semi").unionByName(leading).unionByName(docs.filter("doc_id is null")))
+    return single.unionByName(leading)

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from lutetia.llm import mixing
 
@@ -48,3 +49,22 @@ def test_taken_words_meet_the_targets(spark):
     whole = mixing.take_mix(mixed)
     assert whole.columns == ["doc_id", "text", "source"]
     assert mixing.mix_sources(docs.limit(0), mixing.cycle_weights).count() == 0
+
+
+def test_shard_quotas_add_up_to_the_quota_of_their_source():
+    shards = [400, 90, 310, 0, 200]
+    for quota in (0, 1, 37, 100, 199):
+        own = mixing.shard_quotas(shards, quota, 10, 2)
+        assert sum(own) == quota and all(10 * n <= 2 * words for n, words in zip(own, shards))
+    assert mixing.shard_quotas(shards, 100, 10, 2) == [40, 9, 31, 0, 20]
+
+
+def test_every_shard_gives_its_share(spark):
+    # Made-up documents of equal length; one very long text counts whole.
+    docs = spark.createDataFrame([(i, "w " * 50, "a") for i in range(4000)] + [(9000, "w " * 200_000, "b")],
+                                 "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs, lambda names: [1.0] * len(names), share=0.5, shards=4).select(
+        "source", F.shiftright(F.xxhash64(F.lit(11), "doc_id"), 62).alias("shard"), "mix.*")
+    for row in found.groupBy("source", "shard").agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"),
+                                                    F.first("target").alias("target"), F.first("source_size").alias("all")).collect():
+        assert abs(row["taken"] - row["target"] * row["size"] / row["all"]) <= 500
