@@ -14,7 +14,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lutetia.llm.sampling import bounded_sample
 
 UNDETERMINED = "und"
 # Longer runs of letters, as in scripts without spaces, are several words.
@@ -190,15 +189,27 @@ def fit(texts: list[tuple[str, str]], length: int = 32, rounds: int = 4, rate: f
     return model
 
 
-def train_language_model(docs: DataFrame, most: int = 4000, window: int = 800, seed: int = 7) -> LanguageModel:
-    """Fit the field to a window of ``window`` characters from about ``most`` rows of ``text, lang``.
+def train_language_model(docs: DataFrame, most: int = 4000, least: int = 200, window: int = 800, seed: int = 7) -> LanguageModel:
+    """Fit the field to about ``most`` pieces of the rows of ``text, lang``, and about ``least`` of each language.
 
-    Rows with a null text or language are left out. Only the sampled windows reach the driver.
+    Every whole text is cut into pieces of ``window`` characters. Those of one language all have the same chance, wherever
+    they lie in a text; a language with fewer than ``least`` pieces gives all of them. Rows with a null text or language
+    are left out. One count per language and the chosen pieces reach the driver.
     """
-    known = docs.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
-    spare = F.greatest(F.length("text") - window, F.lit(1))
-    at = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), spare) + 1
-    rows = bounded_sample(known, most, seed).select(F.substring("text", at.cast("int"), F.lit(window)), "lang").collect()
+    pieces = F.greatest(F.ceil(F.length("text") / window), F.lit(1)).cast("int")
+    known = docs.filter("text is not null and lang is not null").select("doc_id", "text", "lang", pieces.alias("pieces"))
+    counts = {r["lang"]: r["pieces"] for r in known.groupBy("lang").agg(F.sum("pieces").alias("pieces")).collect()}
+    if not counts:
+        return fit([])
+    total, scale = sum(counts.values()), 1 << 30
+    shares = {lang: min(1.0, max(most / total, least / n)) for lang, n in counts.items()}
+    limits = docs.sparkSession.createDataFrame([(lang, int(share * scale)) for lang, share in shares.items()], "lang string, below long")
+    chosen = F.filter(F.sequence(F.lit(0), F.col("pieces") - 1),
+                      lambda i: F.pmod(F.xxhash64("doc_id", i, F.lit(seed)), F.lit(scale)) < F.col("below"))
+    # Rows that share a doc_id are chosen together, so the bound is kept by a limit as well.
+    bound = int(1.2 * sum(shares[lang] * n for lang, n in counts.items())) + 100
+    rows = (known.join(F.broadcast(limits), "lang").select("text", "lang", F.explode(chosen).alias("i"))
+            .select(F.substring("text", F.col("i") * window + 1, F.lit(window)), "lang").limit(bound).collect())
     return fit(sorted((text, lang) for text, lang in rows))
 
 

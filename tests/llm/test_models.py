@@ -62,3 +62,12 @@ def test_long_runs_count_to_their_end():
     assert "".join(words) == run and max(map(len, words)) == 40
     assert language.word_features(words[1], {}) != language.word_features(words[0], {})
     assert quality.text_features("so !!!!!!!!?") != quality.text_features("so !!!!!!!!%")
+
+
+def test_rare_languages_and_late_parts_of_texts_are_learned(spark):
+    # Made-up words: language c is rare, and the words of language b stand only at the end of a long text.
+    rows = [(i, "alpha alto arbor " * 40, "a") for i in range(3000)] + [(5000 + i, "citron cable corde " * 3, "c") for i in range(5)]
+    rows += [(6000 + i, "1 2 3 4 " * 2000 + "bravo bello bizet " * 300, "b") for i in range(40)]
+    model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=300, least=60)
+    texts = spark.createDataFrame([(1, "alto arbor"), (2, "bello bizet bravo"), (3, "corde citron")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(spark, texts, model).collect()} == {1: "a", 2: "b", 3: "c"}
