@@ -14,10 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lutetia.functions.quantiles import exact_median
 from lutetia.functions.text import collapse_spaces
+from lutetia.operators.near_sales import EARTH_RADIUS_M, FIGURES_SCHEMA, tile_figures
 
-EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180.0
 PARIS_POSTCODE = r"^750(0[1-9]|1[0-9]|20)$"
 # Amenity tag values that make a place an education or a health place.
@@ -159,13 +158,13 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 
-def within_radius(points: DataFrame, places: DataFrame, radius_m: float) -> DataFrame:
-    """Pairs of ``points`` (``a_lat, a_lon``) and ``places`` (``p_lat, p_lon``) at most ``radius_m`` apart.
+def in_shared_cells(points: DataFrame, places: DataFrame, radius_m: float) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a map cell ``cy, cx``, so that all places within ``radius_m`` of a point share its cell.
 
-    All columns stay; ``metres`` is the unrounded distance. The globe is cut into bands one
-    radius high, and each band into cells at least one radius wide at its far edge, so a stray
-    point near a pole changes no other cell. A place is copied to the three cells around it in
-    its own band and in the bands next to it. Pairs across the date line are not joined.
+    The globe is cut into bands one radius high, and each band into cells at least one radius
+    wide at its far edge, so a stray point near a pole changes no other cell. A place is copied
+    to the three cells around it in its own band and in the bands next to it. Pairs across the
+    date line do not meet.
     """
     height = 1.0001 * radius_m / METRES_PER_DEGREE
 
@@ -182,9 +181,17 @@ def within_radius(points: DataFrame, places: DataFrame, radius_m: float) -> Data
     around = F.array(F.lit(-1), F.lit(0), F.lit(1))
     p = places.select("*", F.explode(around).alias("dy")).withColumn("cy", band("p_lat") + F.col("dy"))
     p = p.select("*", F.explode(around).alias("dx")).withColumn("cx", cell("p_lon", F.col("cy")) + F.col("dx"))
+    return a, p.drop("dy", "dx")
+
+
+def within_radius(points: DataFrame, places: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs of ``points`` (``a_lat, a_lon``) and ``places`` (``p_lat, p_lon``) at most ``radius_m`` apart.
+
+    All columns stay; ``metres`` is the unrounded distance.
+    """
+    a, p = in_shared_cells(points, places, radius_m)
     metres = haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("p_lat"), F.col("p_lon"))
-    return (a.join(p, ["cy", "cx"]).withColumn("metres", metres).where(F.col("metres") <= radius_m)
-            .drop("cy", "cx", "dy", "dx"))
+    return a.join(p, ["cy", "cx"]).withColumn("metres", metres).where(F.col("metres") <= radius_m).drop("cy", "cx")
 
 
 def radius_join(addresses: DataFrame, places: DataFrame, radius_m: float = 500.0) -> DataFrame:
@@ -200,18 +207,20 @@ def radius_join(addresses: DataFrame, places: DataFrame, radius_m: float = 500.0
 def sales_near_addresses(resolved: DataFrame, sales: DataFrame, radius_m: float = 500.0) -> DataFrame:
     """Per exact address: number, median unit price and latest date of the sales within ``radius_m``.
 
-    Addresses at one point share their figures, so each distinct point is joined once.
-    An address without a point or a near sale has 0 sales and nulls.
+    Addresses at one point share their figures, so each distinct point is measured once, together
+    with the other points of its map cell. An address without a point or a near sale has 0 sales and nulls.
     """
     exact = resolved.where(F.col("status") == "exact").select(
         "lookup_id", "district", F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"))
-    near = within_radius(exact.select("a_lat", "a_lon").distinct(), sales.where("lat is not null and lon is not null").select(
-        F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), "unit_price", "sale_date"), radius_m)
-    point = ["a_lat", "a_lon"]
-    figures = near.groupBy(*point).agg(F.count(F.lit(1)).alias("sales"), F.max("sale_date").alias("latest_sale")).join(
-        exact_median(near, point, "unit_price", "median_unit_price").drop("n"), point, "left")
-    return exact.join(figures, point, "left").select(
-        "lookup_id", "district", F.coalesce("sales", F.lit(0)).cast("long").alias("sales"), "median_unit_price", "latest_sale")
+    points, spots = in_shared_cells(exact.select("a_lat", "a_lon").distinct(), sales.where("lat is not null and lon is not null").select(
+        F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), "unit_price", F.unix_date("sale_date").alias("day")), radius_m)
+    cell = ["cy", "cx"]
+    spots = spots.join(points.select(*cell).distinct(), cell, "left_semi")
+    figures = points.groupBy(*cell).cogroup(spots.groupBy(*cell)).applyInArrow(
+        lambda here, near: tile_figures(here, near, radius_m), FIGURES_SCHEMA)
+    return exact.join(figures, ["a_lat", "a_lon"], "left").select(
+        "lookup_id", "district", F.coalesce("sales", F.lit(0)).cast("long").alias("sales"), "median_unit_price",
+        F.date_from_unix_date("latest_day").alias("latest_sale"))
 
 
 CATEGORIES = [("transports", "transport"), ("shops", "shop"), ("education", "education"), ("health", "health")]

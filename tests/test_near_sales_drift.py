@@ -3,9 +3,11 @@ import math
 import random
 import statistics
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from lutetia.operators import drift, geo
+from lutetia.operators import drift, geo, near_sales
 
 
 def metres(a, b):
@@ -32,6 +34,23 @@ def test_sales_near_addresses_equal_all_pairs(spark):
     assert {r[0]: tuple(r[1:]) for r in got} == expected
 
 
+def test_only_sales_near_the_edge_of_a_circle_are_measured(monkeypatch):
+    rng, measured, metres_of = np.random.default_rng(5), [], near_sales.metres
+    lat, lon = 48.85 + rng.random(40_000) / 70, 2.33 + rng.random(40_000) / 50
+    price = np.where(rng.random(40_000) < 0.1, np.nan, rng.integers(5000, 9000, 40_000).astype(float))
+    day = rng.integers(19_000, 20_000, 40_000)
+    points = pa.table({"a_lat": lat[:50], "a_lon": lon[:50]})
+    sales = pa.table({"p_lat": lat, "p_lon": lon, "unit_price": pa.array(price, from_pandas=True), "day": pa.array(day, pa.int32())})
+    monkeypatch.setattr(near_sales, "metres", lambda y, x, a, b: (measured.append(len(a)), metres_of(y, x, a, b))[1])
+    got = near_sales.tile_figures(points, sales, 500.0).to_pylist()
+    assert sum(measured) < 50 * 40_000 / 5
+    for row in got:
+        near = metres_of(row["a_lat"], row["a_lon"], lat, lon) <= 500
+        assert row["sales"] == near.sum() and row["latest_day"] == day[near].max()
+        assert row["median_unit_price"] == np.nanmedian(price[near])
+    assert len(got) == 50
+
+
 def test_drift_is_zero_for_equal_shares_and_known_for_others(spark):
     schema = "surface double, rooms int, district int"
     training = spark.createDataFrame([(20.0, 1, 1), (120.0, 7, 20)], schema)
