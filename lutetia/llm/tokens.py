@@ -10,8 +10,14 @@ import numpy as np
 # A single space before a visible character always starts a new unit of the
 # byte-level split, so the parts of a text can be encoded one by one.
 WORD_BREAK = re.compile(r" (?=\S)")
-# Marks after a word are units of their own.
-MARKED = re.compile(r"([^\W_]+)([^\w\s]+)")
+OTHER_SPACE = re.compile(r" (?!\S)")
+# Marks after a word are units of their own, and so are a line end and the word after it.
+UNITS = re.compile(r"([^\W_]+)([^\w\s]*(?:\n(?=[^\W_]))?)(?:(?<=\n)([^\W_]+)([^\w\s]*))?")
+# Words of letters below this one are single units in every version of Unicode that splits them.
+OLD_LETTERS = "\u0500"
+# The byte-level alphabet: visible Latin-1 characters stand for their own byte, the others follow from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+ALPHABET = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
 MEMO_WORDS = 400_000
 MEMO_LETTERS = 48
 
@@ -30,40 +36,60 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.coded = [np.array([i], "<u4").tobytes() for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         self.end = np.array([end_id], "<u4").tobytes()
         self.memo: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
+        self.inner: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _units(self, texts: list[str], before: str = "") -> dict[str, bytes]:
+        """The ids of each text after ``before``; a word of letters needs no split, only the merges of its bytes."""
+        found, others, coded, merge, start = {}, [], self.coded, self.merge, before.translate(ALPHABET)
+        for text in texts:
+            if text.isalpha() and (text.isascii() or max(text) < OLD_LETTERS):
+                letters = text if text.isascii() else text.encode().decode("latin-1").translate(ALPHABET)
+                found[text] = b"".join([coded[token.id] for token in merge(start + letters)])
+            else:
+                others.append(text)
+        found.update(zip(others, self._ids([before + text for text in others])))
+        return found
+
     def _words(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of words that follow a space; marks at their ends are encoded apart."""
-        memo, marks = self.memo, self.marks
-        marked = {word: found.groups() for word in words if (found := MARKED.fullmatch(word))}
-        stems = list({marked[word][0] if word in marked else word for word in words} - memo.keys())
-        fresh = dict(zip(stems, self._ids([" " + stem for stem in stems])))
-        ends = list({end for _, end in marked.values()} - marks.keys())
-        if len(marks) > MEMO_WORDS:
-            marks.clear()
-            ends = list({end for _, end in marked.values()})
-        marks.update(zip(ends, self._ids(ends)))
-        for word, (stem, end) in marked.items():
-            fresh[word] = (fresh.get(stem) or memo[stem]) + marks[end]
+        """The ids of words that follow a space, put together from those of their units."""
+        memo, inner = self.memo, self.inner
+        split = {word: found.groups("") for word in words if (found := UNITS.fullmatch(word))}
+        fresh = self._units(({units[0] for units in split.values()} | (words - split.keys())).difference(memo), " ")
+        if len(inner) > MEMO_WORDS:
+            inner.clear()
+        inner.update(self._units({unit for units in split.values() for unit in units[1:]}.difference(inner)))
+        for word, (first, marks, second, ends) in split.items():
+            if word != first:
+                fresh[word] = (fresh.get(first) or memo[first]) + inner[marks] + inner[second] + inner[ends]
         return fresh
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text counts as empty."""
-        parts = [WORD_BREAK.split(text or "") for text in texts]
-        starts = self._ids([p[0] for p in parts])
         memo = self.memo
-        fresh = self._words({word for p in parts for word in p[1:]} - memo.keys())
-        if len(memo) < MEMO_WORDS:
-            memo.update((word, ids) for word, ids in fresh.items() if len(word) <= MEMO_LETTERS)
-        known, new = memo.get, fresh.get
-        return [start + b"".join([known(word) or new(word) for word in p[1:]]) + self.end
-                for start, p in zip(starts, parts)]
+        parts = [(text or "").split(" ") for text in texts]
+        starts = [p.pop(0) for p in parts]
+        new = set().union(*parts).difference(memo)
+        if any(not word or word[0].isspace() for word in new):
+            for i, text in enumerate(texts):
+                if text and OTHER_SPACE.search(text):
+                    starts[i], *parts[i] = WORD_BREAK.split(text)
+            new = set().union(*parts).difference(memo)
+        fresh = self._words(new)
+        full = len(memo) >= MEMO_WORDS
+        memo.update(fresh)
+        found = [start + b"".join(map(memo.__getitem__, p)) + self.end for start, p in zip(self._ids(starts), parts)]
+        for word in fresh:
+            if full or len(word) > MEMO_LETTERS:
+                del memo[word]
+        return found
 
 
 def encoder(path: str, end_id: int) -> Encoder:

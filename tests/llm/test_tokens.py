@@ -24,6 +24,24 @@ def test_word_by_word_encoding_is_exact():
             assert np.frombuffer(ids, "<u4").tolist() == expected_ids(text), text
 
 
+def test_words_join_their_units_exactly():
+    # Made-up texts: letters, marks, digits and spaces in random order.
+    rng = np.random.default_rng(2)
+    parts = ["word", "B", "é", "'s", "'", "1", "²", "中", "\u0301", " ", " ", "  ", "\n", "\t", "_", ".", "\u3000", "\x1c", "<|endoftext|>"]
+    texts = ["".join(rng.choice(parts, 12)) for _ in range(2000)]
+    whole = Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)
+    for text, ids, right in zip(texts, tokens.Encoder(PATH, 2).encode(texts), whole):
+        assert np.frombuffer(ids, "<u4").tolist() == right.ids + [2], text
+
+
+def test_new_words_of_letters_are_merged_without_a_split():
+    encoder, split = tokens.Encoder(PATH, 2), []
+    ids = encoder._ids
+    encoder._ids = lambda texts: split.extend(texts) or ids(texts)
+    encoder.encode(["one two three, été.\nfour 12"])
+    assert sorted(filter(None, split)) == [" 12", ",", ".\n", "one"]
+
+
 def test_token_files_round_trip(spark):
     rows = [(len(TEXTS) - i, t, i) for i, t in enumerate(TEXTS)] + [(None, "null id", 0), (3, "again", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, part int")
