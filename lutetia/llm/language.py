@@ -20,7 +20,9 @@ UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}{1,40}")
 BUCKETS = 1 << 16
 MEMO_WORDS = 400_000
-BATCH_WORDS = 1_000_000
+# The words and texts that are judged together; they bound the memory of a task.
+BATCH_WORDS = 250_000
+BATCH_TEXTS = 2_000
 
 
 @lru_cache(maxsize=1 << 18)
@@ -220,7 +222,8 @@ def language_column(text: Column, model: Broadcast) -> Column:
     """
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        shares = model.value.shares(texts.to_pylist())
+        shares = np.concatenate([model.value.shares(texts[i:i + BATCH_TEXTS].to_pylist())
+                                 for i in range(0, len(texts) or 1, BATCH_TEXTS)])
         names = model.value.labels
         best = shares.argmax(axis=1) if names else np.zeros(len(shares), int)
         score = shares.max(axis=1) if names else np.zeros(len(shares))

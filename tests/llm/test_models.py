@@ -71,3 +71,12 @@ def test_rare_languages_and_late_parts_of_texts_are_learned(spark):
     model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=300, least=60)
     texts = spark.createDataFrame([(1, "alto arbor"), (2, "bello bizet bravo"), (3, "corde citron")], "doc_id long, text string")
     assert {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(spark, texts, model).collect()} == {1: "a", 2: "b", 3: "c"}
+
+
+def test_texts_are_judged_in_small_batches(monkeypatch):
+    # Made-up words: 600,000 of them in 600 texts.
+    model, judge, sizes = language.fit([("alpha alto", "a"), ("bravo bello", "b")]), language.forward_backward, []
+    monkeypatch.setattr(language, "forward_backward", lambda scores, *rest: sizes.append(len(scores)) or judge(scores, *rest))
+    shares = model.shares(["alpha alto " * 500, "bravo bello " * 500] * 300)
+    assert sum(sizes) == 600_000 and max(sizes) <= 260_000
+    assert (shares.argmax(axis=1) == [0, 1] * 300).all()
