@@ -25,8 +25,11 @@ def _uniform(bits: Column, shift: int, width: int) -> Column:
     return (part + F.lit(0.5)) / F.lit(float(1 << width))
 
 
-def weighted_samples(terms: DataFrame, keys: list[str]) -> DataFrame:
-    """One row ``*keys, fingerprint`` from rows ``*keys, term, weight`` (term a long, weight above 0).
+def weighted_samples(terms: DataFrame, keys: list[str], prints: dict[str, str] | None = None) -> DataFrame:
+    """One row ``*keys, fingerprint`` from rows ``*keys, term, weight`` (term a long).
+
+    ``prints`` names other weight columns and the fingerprint of each, so that texts with common terms share the
+    draws of a term. A term with weight 0 is not in that text.
 
     Each sample draws, for each term, two Gamma(2, 1) values r and c and a uniform b from a hash of
     the term. It keeps the term and step t = floor(ln(weight) / r + b) with the smallest
@@ -34,21 +37,30 @@ def weighted_samples(terms: DataFrame, keys: list[str]) -> DataFrame:
     sum of the smaller weights over the sum of the larger ones.
     """
     # Groups of samples keep the generated code of a step small enough to be compiled.
-    drawn = terms.select(*keys, "term", F.ln(F.col("weight").cast("double")).alias("size"),
+    prints = prints or {"weight": "fingerprint"}
+    sizes = [f"size{k}" for k in range(len(prints))]
+    drawn = terms.select(*keys, "term", *[F.ln(F.expr(f"cast(nullif({w}, 0) as double)")).alias(size) for size, w in zip(sizes, prints)],
                          F.explode(F.array(*[F.lit(i) for i in range(SAMPLES // GROUP)])).alias("group"))
-    drawn = drawn.select(*keys, "group", "size", *[
+    drawn = drawn.select(*keys, "group", *sizes, *[
         F.xxhash64("term", F.col("group") * GROUP + i).alias(f"h{i}") for i in range(GROUP)])
     hashes = [F.col(f"h{i}") for i in range(GROUP)]
-    drawn = drawn.select(*keys, "group", "size",
+    drawn = drawn.select(*keys, "group", *sizes,
                          *[(-F.ln(_uniform(h, 0, 12) * _uniform(h, 12, 12))).alias(f"r{i}") for i, h in enumerate(hashes)],
                          *[F.ln(-F.ln(_uniform(h, 24, 14) * _uniform(h, 38, 14))).alias(f"c{i}") for i, h in enumerate(hashes)],
                          *[_uniform(h, 52, 12).alias(f"b{i}") for i, h in enumerate(hashes)])
-    least = [F.min(F.col(f"c{i}") - F.col(f"r{i}") * (F.floor(F.col("size") / F.col(f"r{i}") + F.col(f"b{i}")) - F.col(f"b{i}") + 1))
-             .alias(f"a{i}") for i in range(GROUP)]
-    part = F.concat(*[F.right(F.concat(F.lit("0" * DIGITS), F.lower(F.hex(F.xxhash64(f"a{i}")))), F.lit(DIGITS)) for i in range(GROUP)])
-    parts = drawn.groupBy(*keys, "group").agg(*least).select(*keys, "group", part.alias("part"))
-    return parts.groupBy(*keys).agg(F.concat(*[F.max(F.when(F.col("group") == i, F.col("part")))
-                                               for i in range(SAMPLES // GROUP)]).alias("fingerprint"))
+
+    def least(size: str, i: int) -> Column:
+        r, c, b = (F.col(f"{name}{i}") for name in "rcb")
+        return F.min(c - r * (F.floor(F.col(size) / r + b) - b + 1)).alias(f"{size}_{i}")
+
+    def digits(size: str) -> Column:
+        return F.concat(*[F.right(F.concat(F.lit("0" * DIGITS), F.lower(F.hex(F.xxhash64(f"{size}_{i}")))), F.lit(DIGITS)) for i in range(GROUP)])
+
+    parts = drawn.groupBy(*keys, "group").agg(*[least(size, i) for size in sizes for i in range(GROUP)]).select(
+        *keys, "group", *[digits(size).alias(size) for size in sizes])
+    return parts.groupBy(*keys).agg(*[
+        F.concat(*[F.max(F.when(F.col("group") == i, F.col(size))) for i in range(SAMPLES // GROUP)]).alias(name)
+        for size, name in zip(sizes, prints.values())])
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -57,12 +69,14 @@ def likeness(a: Column, b: Column) -> Column:
     return reduce(add, same) / F.lit(float(SAMPLES))
 
 
-def text_terms(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """The terms of whole texts, each weighted by its count; a text without words has one empty term."""
-    words = F.when(F.col(text).rlike(f"[{UNSPACED}]"), F.regexp_extract_all(text, F.lit(WORD_OR_LETTERS), F.lit(1))).otherwise(
-        F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
-    terms = texts.select(*keys, F.explode_outer(words).alias("term"))
-    return terms.groupBy(*keys, F.xxhash64(F.coalesce("term", F.lit(""))).alias("term")).agg(F.count("*").alias("weight"))
+def text_terms(texts: DataFrame, keys: list[str], sides: list[str]) -> DataFrame:
+    """The terms of the whole texts in the columns ``sides``, with their count in each; a text without words has one empty term."""
+    one = texts.select(*keys, F.posexplode(F.array(*sides)).alias("side", "text"))
+    words = F.when(F.col("text").rlike(f"[{UNSPACED}]"), F.regexp_extract_all("text", F.lit(WORD_OR_LETTERS), F.lit(1))).otherwise(
+        F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    terms = one.select(*keys, "side", F.explode_outer(words).alias("term"))
+    return terms.groupBy(*keys, F.xxhash64(F.coalesce("term", F.lit(""))).alias("term")).agg(
+        *[F.count_if(F.col("side") == i).alias(name) for i, name in enumerate(sides)])
 
 
 def neighbours(ids: DataFrame) -> DataFrame:
@@ -104,11 +118,10 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), size - third), F.substring("given", F.lit(1), third))
     sides = (texts.join(given, "doc_id").select("doc_id", size.cast("long").alias("n_chars"), F.xxhash64("text").alias("mark"),
                                                 "text", edited.alias("edited"))
-             .withColumn("edited_sha256", F.sha2("edited", 256)))
-    sides = sides.select("doc_id", "n_chars", "mark", "edited_sha256", F.posexplode(F.array("text", "edited")).alias("side", "text"))
+             .withColumn("edited_sha256", F.unhex(F.sha2("edited", 256))))
     row = ["doc_id", "n_chars", "mark", "edited_sha256"]
-    both = weighted_samples(text_terms(sides, [*row, "side"], "text"), [*row, "side"]).groupBy(*row).agg(
-        *[F.max(F.when(F.col("side") == i, F.col("fingerprint"))).alias(name) for i, name in enumerate(("fingerprint", "edited_fingerprint"))])
+    both = weighted_samples(text_terms(sides, row, ["text", "edited"]), row, {"text": "fingerprint", "edited": "edited_fingerprint"})
+    both = both.withColumn("edited_sha256", F.lower(F.hex("edited_sha256")))
     both = stored(both, "fingerprints")
     of_next = both.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
     return both.join(following, "doc_id").join(of_next, "next_id").select(

@@ -20,6 +20,15 @@ def test_agreement_estimates_the_generalised_jaccard_similarity(spark):
     assert np.abs(found - expected).mean() < 0.1
 
 
+def test_texts_share_the_draws_of_their_terms(spark):
+    rows = [(key, term, (key + term) % 3, term % 4) for key in range(5) for term in range(30)]
+    terms = spark.createDataFrame(rows, "key long, term long, a long, b long")
+    both = weighted_samples(terms, ["key"], {"a": "of_a", "b": "of_b"})
+    for side in "ab":
+        alone = weighted_samples(terms.filter(f"{side} > 0").select("key", "term", F.col(side).alias("weight")), ["key"])
+        assert sorted(both.select("key", f"of_{side}").collect()) == sorted(alone.collect())
+
+
 def test_edited_texts_follow_descending_ids(spark):
     texts = {i * 7: "".join(chr(97 + (i * k) % 26) + (", " if k % 5 == 0 else "") for k in range(i * 3)) for i in range(40)}
     texts[7] = texts[14]
