@@ -61,7 +61,7 @@ class Encoder:
     def _words(self, words: set[str]) -> dict[str, bytes]:
         """The ids of words that follow a space, put together from those of their units."""
         memo, inner = self.memo, self.inner
-        split = {word: found.groups("") for word in words if (found := UNITS.fullmatch(word))}
+        split = {word: found.groups("") for word in words if not word.isalpha() and (found := UNITS.fullmatch(word))}
         fresh = self._units(({units[0] for units in split.values()} | (words - split.keys())).difference(memo), " ")
         if len(inner) > MEMO_WORDS:
             inner.clear()
@@ -99,8 +99,11 @@ def encoder(path: str, end_id: int) -> Encoder:
     return _encoders[path, end_id]
 
 
-def slices(texts: list[str | None], limit: int = 4_000_000) -> list[tuple[int, int]]:
-    """Ranges of texts with about ``limit`` characters each, at least one text in each."""
+def slices(texts: list[str | None], limit: int = 1_000_000) -> list[tuple[int, int]]:
+    """Ranges of texts with about ``limit`` characters each, at least one text in each.
+
+    The words of a range are held together, so short ranges take less memory and stay in the processor's cache.
+    """
     out, start, size = [], 0, 0
     for i, text in enumerate(texts):
         size += len(text or "")

@@ -42,6 +42,11 @@ def test_new_words_of_letters_are_merged_without_a_split():
     assert sorted(filter(None, split)) == [" 12", ",", ".\n", "one"]
 
 
+def test_texts_are_encoded_in_short_ranges():
+    texts = ["x" * 600_000, None, "y" * 600_000, "z" * 3_000_000, "w"]
+    assert tokens.slices(texts) == [(0, 3), (3, 4), (4, 5)]
+
+
 def test_token_files_round_trip(spark):
     rows = [(len(TEXTS) - i, t, i) for i, t in enumerate(TEXTS)] + [(None, "null id", 0), (3, "again", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, part int")
