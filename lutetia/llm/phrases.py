@@ -20,7 +20,7 @@ from lutetia.session import new_work_path
 
 PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 BREAK = re.compile(b"[" + PIECE_BREAKS + b"]")
-COUNTS = "lang string, phrase string, size int, mark long, since int, n long"
+COUNTS = "lang string, phrase string, size int, since int, n long"
 BLOCK_BYTES = 2_000_000
 BITMAP_BITS = 1 << 15
 # Odd factors and letter values of two independent word hashes.
@@ -102,6 +102,21 @@ def read_words(block: bytes, lang: str) -> Words:
     return Words(block, letters, starts, ends, np.cumsum(breaks, dtype=np.int32)[starts], marks)
 
 
+def phrase_marks(langs: list[str], phrases: list[bytes]) -> np.ndarray:
+    """The mark of each phrase, as ``Words.extend`` gives it in a text."""
+    out = np.zeros(len(phrases), np.uint64)
+    for lang in set(langs):
+        own = np.array([i for i, other in enumerate(langs) if other == lang])
+        words = read_words(b"\n".join(phrases[i] for i in own), lang)
+        first, sizes = np.unique(words.piece, return_index=True, return_counts=True)[1:]
+        marks = words.marks[first]
+        for size in range(2, sizes.max() + 1):
+            longer = np.flatnonzero(sizes >= size)
+            marks[longer] = _mixed(marks[longer] * np.uint64(FACTORS[1]) + words.marks[first[longer] + size - 1])
+        out[own] = marks
+    return out
+
+
 def _cells(marks: np.ndarray, cells: int) -> np.ndarray:
     return marks >> np.uint64(65 - cells.bit_length())
 
@@ -125,8 +140,8 @@ def tally(words: Words, counts: np.ndarray, most: int, longest: int) -> None:
 
 
 def count_block(words: Words, cells: np.ndarray, step: int, shards: int, longest: int
-                ) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
-    """Size, phrases, marks, first steps and counts of the phrases that this step counts.
+                ) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray]]:
+    """Size, phrases, first steps and counts of the phrases that this step counts.
 
     A cell is 0 if its phrases are too rare, 1 if one may be common, and ``1 + n`` once a phrase had
     enough occurrences after step ``n``. A longer phrase is counted from the step after both of its
@@ -138,7 +153,7 @@ def count_block(words: Words, cells: np.ndarray, step: int, shards: int, longest
     codes = None
     length = np.concatenate([[0], np.cumsum(ends - starts)])
 
-    def counted(at: np.ndarray, size: int, marks: np.ndarray, since: np.ndarray):
+    def counted(at: np.ndarray, size: int, since: np.ndarray):
         nonlocal codes
         if codes is None:
             codes = _word_codes(words.marks, _word_hashes(letters, starts, ends, 1))
@@ -154,13 +169,13 @@ def count_block(words: Words, cells: np.ndarray, step: int, shards: int, longest
         plain = end - begin == length[place + size] - length[place] + size - 1
         phrases = [block[a:b] if simple else b" ".join(filter(None, block[a:b].split(b" ")))
                    for a, b, simple in zip(begin.tolist(), end.tolist(), plain.tolist())]
-        return size, phrases, marks[some].view(np.int64), since[some], n[n > 0]
+        return size, phrases, since[some], n[n > 0]
 
     found = cells[_cells(marks, len(cells))]
     if step <= shards:
-        yield 0, [b""], np.zeros(1, np.int64), np.ones(1, np.int32), np.array([total])
+        yield 0, [b""], np.ones(1, np.int32), np.array([total])
         at = np.flatnonzero(found)
-        yield counted(at, 1, marks[at], np.ones(len(at), np.int32))
+        yield counted(at, 1, np.ones(len(at), np.int32))
     for size in range(2, min(longest, total) + 1):
         last = total - size + 1
         at = np.flatnonzero((found[:last] > 1) & (found[1:last + 1] > 1) & words.together(size))
@@ -168,11 +183,9 @@ def count_block(words: Words, cells: np.ndarray, step: int, shards: int, longest
         at, since = at[since <= step], since[since <= step]
         longer = words.extend(marks, at, size)
         own = cells[_cells(longer, len(cells))]
-        live = since > step - shards
-        if size < longest:
-            live &= own > 0
+        live = (since > step - shards) & (own > 0)
         if live.any():
-            yield counted(at[live], size, longer[live], since[live].astype(np.int32))
+            yield counted(at[live], size, since[live].astype(np.int32))
         marks, found = np.zeros(total, np.uint64), np.zeros(total, np.uint8)
         marks[at], found[at] = longer, np.where(own > 1, np.maximum(own, since + 1), own)
 
@@ -190,7 +203,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words
 
 
 def _may_be_common(docs: DataFrame, size: int, least: int, longest: int) -> np.ndarray:
-    """Filter cells that hold at least ``least`` occurrences of phrases shorter than ``longest``.
+    """Filter cells that hold at least ``least`` occurrences of phrases of up to ``longest`` words.
 
     Every task counts into cells of its own, and the counts of all tasks are added up part by part.
     """
@@ -199,7 +212,7 @@ def _may_be_common(docs: DataFrame, size: int, least: int, longest: int) -> np.n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.uint8)
         for _, words in _by_language(batches):
-            tally(words, counts, most, longest - 1)
+            tally(words, counts, most, longest)
         for i in range(0, size, part):
             cells = counts[i:i + part]
             if cells.any():
@@ -225,11 +238,11 @@ def _scan(docs: DataFrame, cells: Broadcast, step: int, shards: int, longest: in
     """Counts of this step's phrases in one shard of ``lang, text``, added up per block."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _by_language(batches):
-            for size, phrases, marks, since, n in count_block(words, cells.value, step, shards, longest):
+            for size, phrases, since, n in count_block(words, cells.value, step, shards, longest):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(n)), pa.array(phrases, pa.string()), pa.array(np.full(len(n), size, np.int32)),
-                     pa.array(marks), pa.array(since), pa.array(n)],
-                    names=["lang", "phrase", "size", "mark", "since", "n"])
+                     pa.array(since), pa.array(n)],
+                    names=["lang", "phrase", "size", "since", "n"])
 
     return docs.select("lang", F.col("text").cast("binary")).mapInArrow(count, COUNTS)
 
@@ -241,8 +254,16 @@ def _note_common(counts: DataFrame, cells: np.ndarray, step: int, least: int, lo
 
     The cells come as bitmaps, so their size is bounded by the filter, not by the phrases.
     """
-    cell = F.shiftrightunsigned("mark", 65 - len(cells).bit_length())
-    maps = counts.filter((F.col("n") >= least) & F.col("size").between(1, longest - 1)).groupBy(
+    size = len(cells)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _cells(phrase_marks(*(batch.column(i).to_pylist() for i in range(2))), size)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), batch.column(2)], names=["cell", "since"])
+
+    common = counts.filter((F.col("n") >= least) & F.col("size").between(1, longest - 1))
+    cell = F.col("cell")
+    maps = common.select("lang", F.col("phrase").cast("binary"), "since").mapInArrow(find, "cell long, since int").groupBy(
         F.floor(cell / BITMAP_BITS).alias("part")).agg(
         F.bitmap_construct_agg(cell % BITMAP_BITS).alias("cells"), F.max("since").alias("since"))
     last = 0
@@ -280,8 +301,8 @@ def count_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: in
         counts = _scan(dealt.filter(F.col("shard") == (step - 1) % shards), known, step, shards, longest)
         if open_ is not None:
             counts = counts.unionAll(open_)
-        counts = stored(counts.groupBy("lang", "phrase", "size", "mark", "since").agg(F.sum("n").alias("n")).select(
-            "lang", "phrase", "size", "mark", "since", "n"), "phrase-counts")
+        counts = stored(counts.groupBy("lang", "phrase", "size", "since").agg(F.sum("n").alias("n")).select(
+            "lang", "phrase", "size", "since", "n"), "phrase-counts")
         known.destroy()
         last = max(last, _note_common(counts, cells, step, least, longest))
         complete = F.col("since") <= step - shards + 1

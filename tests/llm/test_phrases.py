@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from lutetia.llm.phrases import BLOCK_BYTES, blocks, collocations
+from lutetia.llm.phrases import BLOCK_BYTES, blocks, collocations, count_block, phrase_marks, read_words
 
 SCHEMA = "doc_id long, lang string, text string, n long, rank string"
 
@@ -59,5 +60,16 @@ def test_long_texts_are_cut_only_between_pieces():
     assert list(blocks([b"x" * 2 * BLOCK_BYTES])) == [b"x" * 2 * BLOCK_BYTES]
 
 
+def test_rare_phrases_of_full_length_are_not_listed():
+    words = read_words(b"one two three. one two three", "en")
+    cells = np.zeros(1 << 20, np.uint8)
+    parts = phrase_marks(["en"] * 5, [b"one", b"two", b"three", b"one two", b"two three"])
+    cells[parts >> np.uint64(44)] = 2
+    assert not [size for size, *_ in count_block(words, cells, 3, 2, 3) if size == 3]
+    cells[phrase_marks(["en"], [b"one two three"]) >> np.uint64(44)] = 1
+    assert [(size, phrases, n.tolist()) for size, phrases, _, n in count_block(words, cells, 3, 2, 3) if size == 3] == [
+        (3, [b"one two three"], [2])]
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
