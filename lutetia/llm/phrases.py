@@ -21,8 +21,11 @@ from lutetia.session import new_work_path
 PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 BREAK = re.compile(b"[" + PIECE_BREAKS + b"]")
 COUNTS = "lang string, phrase string, size int, since int, n long"
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
+ROWS_AT_ONCE = 1000
 BITMAP_BITS = 1 << 15
+# A phrase is sent once by each task that meets it, so tasks read much text each.
+TASK_BYTES = 1 << 27
 # Odd factors and letter values of two independent word hashes.
 FACTORS = [0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93]
 LETTERS = np.random.default_rng(7).integers(0, 1 << 64, (2, 256), np.uint64)
@@ -191,7 +194,7 @@ def count_block(words: Words, cells: np.ndarray, step: int, shards: int, longest
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
-    for batch in batches:
+    for batch in (whole.slice(i, ROWS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, ROWS_AT_ONCE)):
         texts: dict[str, list[bytes]] = {}
         for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
             texts.setdefault(lang, []).append(text)
@@ -229,7 +232,7 @@ def _may_be_common(docs: DataFrame, size: int, least: int, longest: int) -> np.n
 
     found = np.zeros(size, np.uint8)
     parts = docs.select("lang", F.col("text").cast("binary")).mapInArrow(count, "part long, cells binary")
-    for i, cells in parts.groupBy("part").applyInArrow(add, "part long, cells binary").toLocalIterator():
+    for i, cells in parts.groupBy("part").applyInArrow(add, "part long, cells binary").collect():
         found[i:i + part] = np.unpackbits(np.frombuffer(cells, np.uint8))[:part]
     return found
 
@@ -267,7 +270,7 @@ def _note_common(counts: DataFrame, cells: np.ndarray, step: int, least: int, lo
         F.floor(cell / BITMAP_BITS).alias("part")).agg(
         F.bitmap_construct_agg(cell % BITMAP_BITS).alias("cells"), F.max("since").alias("since"))
     last = 0
-    for part, found, since in maps.toLocalIterator():
+    for part, found, since in maps.collect():
         at = np.flatnonzero(np.unpackbits(np.frombuffer(found, np.uint8), bitorder="little")) + part * BITMAP_BITS
         cells[at[cells[at] <= 1]] = step + 1
         last = max(last, since + 1, int(cells[at].max()))
@@ -292,13 +295,15 @@ def count_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: in
     docs.select(lang.alias("lang"), text.alias("text"), (F.monotonically_increasing_id() % shards).cast("int").alias("shard")
                 ).observe(seen, F.sum(F.octet_length("text")).alias("letters")).write.partitionBy("shard").parquet(folder)
     dealt = spark.read.schema("lang string, text string, shard int").parquet(folder)
-    size = 1 << min(filter_bits, max(12, ((seen.get["letters"] or 0) // 16).bit_length()))
-    cells = _may_be_common(dealt, size, least, longest)
+    letters, cores = seen.get["letters"] or 0, spark.sparkContext.defaultParallelism
+    size = 1 << min(filter_bits, max(12, (letters // 16).bit_length()))
+    cells = _may_be_common(dealt.coalesce(max(cores, letters // TASK_BYTES)), size, least, longest)
     step, last, open_, done = 0, 0, None, []
     while step < shards or last > step - shards + 1:
         step += 1
         known = spark.sparkContext.broadcast(cells)
-        counts = _scan(dealt.filter(F.col("shard") == (step - 1) % shards), known, step, shards, longest)
+        shard = dealt.filter(F.col("shard") == (step - 1) % shards).coalesce(max(cores, letters // shards // TASK_BYTES))
+        counts = _scan(shard, known, step, shards, longest)
         if open_ is not None:
             counts = counts.unionAll(open_)
         counts = stored(counts.groupBy("lang", "phrase", "size", "since").agg(F.sum("n").alias("n")).select(

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from lutetia.llm.phrases import BLOCK_BYTES, blocks, collocations, count_block, phrase_marks, read_words
+from lutetia.llm import phrases
+from lutetia.llm.phrases import BLOCK_BYTES, _scan, blocks, collocations, count_block, phrase_marks, read_words
 
 SCHEMA = "doc_id long, lang string, text string, n long, rank string"
 
@@ -73,3 +74,34 @@ def test_rare_phrases_of_full_length_are_not_listed():
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def jobs_so_far(spark):
+    group = f"mark-{random.random()}"
+    spark.sparkContext.setJobGroup(group, "")
+    spark.range(1).collect()
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_many_partitions_need_no_more_jobs_or_scan_tasks(spark, monkeypatch):
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.files.maxPartitionBytes": "1k"}
+    before, tasks = {name: spark.conf.get(name) for name in settings}, []
+
+    def scan(docs, *rest):
+        tasks.append(docs.rdd.getNumPartitions())
+        return _scan(docs, *rest)
+
+    monkeypatch.setattr(phrases, "_scan", scan)
+    rows = [(i, "en", f"one two three. word{i} word{i}", 0, "") for i in range(80)]
+    table = spark.createDataFrame(rows, SCHEMA).repartition(40)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        start = jobs_so_far(spark)
+        assert {(row.phrase, row.n) for row in phrases.count_phrases(table).filter("size = 3").collect()} == {("one two three", 80)}
+        assert jobs_so_far(spark) - start < 60
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert max(tasks) <= spark.sparkContext.defaultParallelism
